@@ -162,8 +162,10 @@ def default_territory(
 ) -> DataFrame:
     """The saved territory of the zone type if it exists, else the first by name."""
     cat = territory_catalogue(territories).where(F.col("geo_object_label") == zone_type)
-    preferred = F.lit(1) if saved is None else F.when(F.col("geo") == saved, 0).otherwise(1)
-    return cat.orderBy(preferred, F.col("rank")).limit(1).select(*TERRITORY, "geo_label")
+    order = [F.col("rank")]
+    if saved is not None:
+        order.insert(0, F.when(F.col("geo") == saved, F.lit(0)).otherwise(F.lit(1)))
+    return cat.orderBy(*order).limit(1).select(*TERRITORY, "geo_label")
 
 
 def territory_reconciliation(raw: DataFrame, territories: DataFrame) -> DataFrame:
