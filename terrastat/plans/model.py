@@ -215,12 +215,45 @@ def estimator(kind: str, num_trees: int = 30, max_depth: int = 5):
         )
     if kind == "boosted_trees":
         return GBTRegressor(
-            featuresCol="features", labelCol="gap", lossType="squared", maxIter=40, maxDepth=3,
-            stepSize=0.1, seed=SEED,
+            featuresCol="features", labelCol="gap", lossType="squared", maxIter=50, maxDepth=2,
+            stepSize=0.05, subsamplingRate=1.0, seed=SEED,
         )
     raise ValueError(kind)
 
 
+# Penalty strengths (on standardised features) tried for the lasso. Features
+# of tables without a 2023 release are imputed to the fallback in every 2023
+# row, so weakly penalised fits that lean on them transfer badly to the next
+# year; the grid starts at a penalty that keeps the model sparse.
+LASSO_PENALTIES = [0.2, 0.5, 1.0]
+
+
+def balanced_folds(train: DataFrame, folds: int) -> DataFrame:
+    """Add ``fold``: communes ordered by a hash of their code, dealt round-robin.
+
+    Folds are disjoint, cover every row, and are all non-empty as soon as
+    there are ``folds`` rows. The ordering window spans the training rows,
+    one per commune (a bounded dimension).
+    """
+    deal = Window.orderBy(F.xxhash64("geo"), "geo")
+    return train.withColumn("fold", ((F.row_number().over(deal) - 1) % folds).cast("int"))
+
+
+def fit_lasso(train: DataFrame, folds: int = 3) -> LinearRegressionModel:
+    """Lasso with its penalty chosen by k-fold cross-validation (least RMSE,
+    ties to the stronger penalty), refitted on all training rows."""
+    lr = estimator("lasso")
+    grid = ParamGridBuilder().addGrid(lr.regParam, LASSO_PENALTIES).build()
+    ev = RegressionEvaluator(labelCol="gap", predictionCol="prediction", metricName="rmse")
+    if train.count() < folds:
+        return lr.setRegParam(max(LASSO_PENALTIES)).fit(train)
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, numFolds=folds,
+                        foldCol="fold", parallelism=len(LASSO_PENALTIES))
+    res = cv.fit(balanced_folds(train, folds))
+    best = min(zip(res.avgMetrics, LASSO_PENALTIES), key=lambda t: (t[0], -t[1]))[1]
+    return lr.setRegParam(best).fit(train)
+
+
 MODEL_CLASSES = {
     "lasso": LinearRegressionModel,
     "random_forest": RandomForestRegressionModel,
@@ -251,8 +284,12 @@ def fit_model(spark: SparkSession, data: ModelData, kind: str, data_key: str,
     if saved is not None:
         model = MODEL_CLASSES[kind].load(os.path.join(saved, "model"))
     else:
-        est = estimator(kind, *(rf_settings or ())) if kind == "random_forest" else estimator(kind)
-        model = est.fit(data.train)
+        if kind == "lasso":
+            model = fit_lasso(data.train)
+        elif kind == "random_forest":
+            model = estimator(kind, *(rf_settings or ())).fit(data.train)
+        else:
+            model = estimator(kind).fit(data.train)
         path = os.path.join(root, f"{store.VERSION_PREFIX}{store.new_version_id()}")
         model.save(os.path.join(path, "model"))
         # The feature list is written last: its committed folder marks the
@@ -480,8 +517,7 @@ def tune_random_forest(data: ModelData, trees=(10, 30), depths=(3, 5), folds: in
     rf = estimator("random_forest")
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths)).build()
     ev = RegressionEvaluator(labelCol="gap", predictionCol="prediction", metricName="rmse")
-    deal = Window.orderBy(F.xxhash64("geo"), "geo")
-    train = data.train.withColumn("fold", ((F.row_number().over(deal) - 1) % folds).cast("int"))
+    train = balanced_folds(data.train, folds)
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=ev, numFolds=folds,
                         foldCol="fold", parallelism=parallelism)
     model = cv.fit(train)
