@@ -207,35 +207,35 @@ NON_COUNT_MEASURES = ["TX", "REV", "SAL", "SUP"]
 def departement_consistency(raw: DataFrame) -> DataFrame:
     """Published département values against the sum of their communes.
 
-    Commune cells are summed per (département, table, label, year) before the
-    join, so the join carries one row per département cell on both sides.
+    One per-cell choice over communes and départements together, then one
+    aggregation keyed by (département, table, label, year): a commune cell
+    counts towards its département's sum, a département cell gives the
+    published value. No join, and partial sums run map-side, so a large
+    département is combined before the shuffle.
     """
     src = raw.where(F.col("geo_object_label").isin(["Commune", "Département"]))
     cells = ingest_observations(src).where(~F.col("tab_measure").isin(NON_COUNT_MEASURES))
     key = ["id_tab", "tab_measure_label", "time_period"]
-    dep_cells = cells.where(F.col("geo_object_label") == "Département").select(
-        "geo", *key, F.col("obs_value").alias("dep_value")
-    )
-    communes = (
-        cells.where(F.col("geo_object_label") == "Commune")
-        .groupBy(departement_of("geo").alias("geo"), *key)
-        .agg(
-            F.sum("obs_value").alias("communes_sum"),
-            F.count(F.lit(1)).alias("n_communes"),
-            F.count(F.when(F.col("obs_value").isNull(), F.lit(1))).alias("n_null"),
-        )
-    )
-    j = dep_cells.join(communes, ["geo", *key], "left")
+    is_dep = F.col("geo_object_label") == "Département"
+    is_commune = F.col("geo_object_label") == "Commune"
+    dep_code = F.when(is_dep, F.col("geo")).otherwise(departement_of("geo"))
+    g = cells.groupBy(dep_code.alias("geo"), *key).agg(
+        F.count(F.when(is_dep, F.lit(1))).alias("n_dep"),
+        F.max(F.when(is_dep, F.col("obs_value"))).alias("dep_value"),
+        F.sum(F.when(is_commune, F.col("obs_value"))).alias("communes_sum"),
+        F.count(F.when(is_commune, F.lit(1))).alias("n_communes"),
+        F.count(F.when(is_commune & F.col("obs_value").isNull(), F.lit(1))).alias("n_null"),
+    ).where(F.col("n_dep") > 0)
     rel = F.when(
         F.col("dep_value").isNotNull() & F.col("communes_sum").isNotNull() & (F.col("dep_value") != 0),
         F.abs(F.col("dep_value") - F.col("communes_sum")) / F.abs(F.col("dep_value")),
     )
-    return j.select(
+    return g.select(
         "geo",
         *key,
         "dep_value",
-        "communes_sum",
-        F.coalesce("n_communes", F.lit(0)).alias("n_communes"),
-        F.coalesce("n_null", F.lit(0)).alias("n_null"),
+        F.when(F.col("n_communes") > 0, F.col("communes_sum")).alias("communes_sum"),
+        "n_communes",
+        "n_null",
         rel.alias("rel_diff"),
     )

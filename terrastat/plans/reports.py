@@ -22,6 +22,7 @@ from terrastat.operators.classify import (
     Classifier,
     category_column,
     classify_with_rules_table,
+    order_column,
     prefilter,
     rules_rows,
     rules_table,
@@ -383,33 +384,43 @@ TOURISM_TABLES = [
 def tourism_page(raw: DataFrame) -> DataFrame:
     """Hotels, campings and other lodging of every territory in one job.
 
-    One scan with ``id_tab IN (...)`` and one per-cell choice; each table's
-    own classifier then applies, and the three results are unioned. Shares
-    and ``ord`` are null for the lodging table, which has neither.
+    One scan with ``id_tab IN (...)``, one per-cell choice, and one
+    aggregation keyed by (table, territory, year): each table's classifier is
+    a branch of a single category column, so the three tables share every
+    shuffle. Shares and ``ord`` are null for the lodging table, which has
+    neither.
     """
     cells = cells_of(raw, *[t for t, _ in TOURISM_TABLES])
-    parts = []
+    category = None
+    categories: list[str] = []
+    for id_tab, name in TOURISM_TABLES:
+        clf = REPORTS[name].classifier
+        is_tab = F.col("id_tab") == id_tab
+        branch = category_column(clf)
+        category = F.when(is_tab, branch) if category is None else category.when(is_tab, branch)
+        categories += [c for c in clf.categories if c not in categories]
+    classified = cells.select(
+        "id_tab", *GROUP, category.alias("category"), "obs_value"
+    ).where(F.col("category").isNotNull())
+    out = shares_known(classified, categories, group=["id_tab", *GROUP])
+    ord_col = None
+    share_col = None
     for id_tab, name in TOURISM_TABLES:
         rep = REPORTS[name]
-        classified = classified_cells(cells.where(F.col("id_tab") == id_tab), rep)
-        out = shares_known(classified, rep.classifier.categories)
-        parts.append(
-            out.select(
-                F.lit(id_tab).alias("id_tab"),
-                *GROUP,
-                "category",
-                (F.col("ord") if rep.with_ord else F.lit(None).cast("int")).alias("ord"),
-                "total_groupe",
-                "total",
-                (F.col("part_groupe") if rep.with_share else F.lit(None).cast("double")).alias(
-                    "part_groupe"
-                ),
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        is_tab = F.col("id_tab") == id_tab
+        o = order_column(rep.classifier) if rep.with_ord else F.lit(None).cast("int")
+        p = F.col("part_groupe") if rep.with_share else F.lit(None).cast("double")
+        ord_col = F.when(is_tab, o) if ord_col is None else ord_col.when(is_tab, o)
+        share_col = F.when(is_tab, p) if share_col is None else share_col.when(is_tab, p)
+    return out.select(
+        "id_tab",
+        *GROUP,
+        "category",
+        ord_col.alias("ord"),
+        "total_groupe",
+        "total",
+        share_col.alias("part_groupe"),
+    )
 
 
 # ----------------------------------------------------------- rules as a table
