@@ -79,13 +79,12 @@ def label_modalities_split(raw: DataFrame) -> DataFrame:
 def alias_map(aliases: DataFrame) -> DataFrame:
     """(id_tab, label_2023) -> label_2022, one row per new wording.
 
-    The alias table is a short dictionary of wording changes; it is broadcast
-    (its size is bounded by the number of renamed labels, not by the data).
+    The alias table is a short dictionary of wording changes. No broadcast is
+    forced: adaptive execution broadcasts it after measuring its size, and
+    falls back to a shuffled join if a release renames many labels.
     """
-    return F.broadcast(
-        aliases.groupBy("id_tab", F.col("label_2023").alias("tab_measure_label")).agg(
-            F.min("label_2022").alias("label_2022")
-        )
+    return aliases.groupBy("id_tab", F.col("label_2023").alias("tab_measure_label")).agg(
+        F.min("label_2022").alias("label_2022")
     )
 
 

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from terrastat.functions.values import departement_of
 from terrastat.operators.cells import cells_of
 from terrastat.plans.catalogue import harmonise
+from terrastat.session import checkpoint_dir
 from terrastat.sources import store
 
 TRAIN_YEAR = 2022
@@ -185,15 +186,22 @@ def age_features(features: list[str]) -> list[str]:
 
 
 def model_data(raw: DataFrame, aliases: DataFrame, without_age: bool = False) -> ModelData:
-    """Imputed training and scoring rows with assembled feature vectors."""
-    matrix = feature_matrix(raw, aliases)
+    """Imputed training and scoring rows with assembled feature vectors.
+
+    The feature matrix, the targets and the imputed rows are checkpointed in
+    the shared checkpoint folder: fitting, cross-validation folds and scoring
+    pass over them many times, and each pass then reads one row per commune
+    and year instead of scanning and aggregating the indicator file again.
+    """
+    checkpoint_dir(raw.sparkSession)
+    matrix = feature_matrix(raw, aliases).checkpoint()
     feats = kept_features(matrix)
     if without_age:
         drop = set(age_features(feats))
         feats = [f for f in feats if f not in drop]
     imp = impute_features(matrix, feats)
-    rows = imp.rows.withColumn("features", array_to_vector("values"))
-    targets = activity_gap_target(raw, aliases)
+    rows = imp.rows.withColumn("features", array_to_vector("values")).checkpoint()
+    targets = activity_gap_target(raw, aliases).checkpoint()
     train = rows.where(F.col("time_period") == TRAIN_YEAR).join(
         targets.where(F.col("gap").isNotNull()).select("geo", "time_period", "gap"),
         ["geo", "time_period"],
@@ -228,15 +236,26 @@ def estimator(kind: str, num_trees: int = 30, max_depth: int = 5):
 LASSO_PENALTIES = [0.2, 0.5, 1.0]
 
 
-def balanced_folds(train: DataFrame, folds: int) -> DataFrame:
+def balanced_folds(train: DataFrame, folds: int, buckets: int = 64) -> DataFrame:
     """Add ``fold``: communes ordered by a hash of their code, dealt round-robin.
 
-    Folds are disjoint, cover every row, and are all non-empty as soon as
-    there are ``folds`` rows. The ordering window spans the training rows,
-    one per commune (a bounded dimension).
+    Folds are disjoint, cover every row, differ in size by at most one, and
+    are all non-empty as soon as there are ``folds`` rows. The global order
+    is numbered without a single-task window: rows are numbered inside
+    ``buckets`` hash buckets, and each bucket's offset is the running count
+    of the buckets before it (a table of ``buckets`` rows).
     """
-    deal = Window.orderBy(F.xxhash64("geo"), "geo")
-    return train.withColumn("fold", ((F.row_number().over(deal) - 1) % folds).cast("int"))
+    h = F.xxhash64("geo")
+    t = train.withColumn("_h", h).withColumn("_b", F.pmod(h, F.lit(buckets)))
+    t = t.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "geo")))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        t.groupBy("_b")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    )
+    fold = ((F.col("_off") + F.col("_rn") - 1) % folds).cast("int")
+    return t.join(offsets, "_b").withColumn("fold", fold).drop("_h", "_b", "_rn", "_off")
 
 
 def fit_lasso(train: DataFrame, folds: int = 3) -> LinearRegressionModel:
