@@ -478,47 +478,78 @@ def what_if(lasso, data: ModelData, feature: str, new_value: float) -> DataFrame
     )
 
 
-def tree_shapley_top5(model, data: ModelData, samples: int = 8, k: int = 5) -> DataFrame:
-    """Top-k features per scored commune by sampled Shapley values of a tree model.
-
-    Permutation sampling with the training means as the reference: for each
-    commune, feature j and sample s a random order of features is drawn from
-    a hash of (commune, s, feature); x+ takes the commune's values for j and
-    the features before it, the reference elsewhere, and x− the same without
-    j. The value of j is the mean of f(x+) − f(x−) over samples. Both vectors
-    are built in-row and scored by the model's distributed ``transform``.
-    Only features used by some split can have a non-zero value (a feature no
-    tree splits on never changes a prediction), so the others are skipped
-    exactly, without sampling.
+def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
+    """Sampled Shapley value of every split feature for every scored commune.
+
+    Permutation sampling with the training means as the reference. For each
+    commune and sample a random order of the split features is drawn from a
+    hash of (commune, sample, feature); walking that order, the features are
+    switched one by one from the reference to the commune's value, and each
+    step's change of prediction is the marginal contribution of the feature
+    switched. One walk scores ``used + 1`` vectors and yields a contribution
+    for every split feature, and the contributions of a walk add up exactly to
+    f(commune) − f(reference). A feature no tree splits on never changes a
+    prediction, so its value is exactly 0 and it is left out.
+
+    Vectors are built in-row and scored by the model's distributed
+    ``transform``; the step differences are a ``lag`` within one (commune,
+    sample) walk, a window bounded by the number of split features.
     """
+    spark = data.score.sparkSession
     used = [i for i, v in enumerate(model.featureImportances.toArray().tolist()) if v > 0]
+    if not used:
+        return spark.createDataFrame([], "geo string, feature string, shapley double")
     means = training_means(data)
     n = len(data.features)
-    base = F.array(*[F.lit(m) for m in means]) if n else F.array()
-    js = F.array(*[F.lit(i) for i in used]) if used else F.array().cast("array<int>")
-    rows = data.score.select(
-        "geo", "values", F.explode(js).alias("j"), F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("s")
+    base = F.array(*[F.lit(m) for m in means])
+    slot_of = {j: k for k, j in enumerate(used)}
+    slot = F.array(*[F.lit(slot_of.get(i, -1)) for i in range(n)])
+    walks = data.score.select(
+        "geo", "values", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("s")
+    )
+    drawn = F.array_sort(
+        F.transform(
+            F.array(*[F.lit(j) for j in used]),
+            lambda j: F.struct(F.xxhash64(F.col("geo"), F.col("s"), j).alias("k"), j.alias("j")),
+        )
+    )
+    walks = walks.withColumn("order", F.transform(drawn, lambda x: x["j"]))
+    # Step at which each split feature is switched (1-based), in the order of ``used``.
+    by_feature = F.array_sort(
+        F.transform(F.col("order"), lambda j, p: F.struct(j.alias("j"), (p + 1).alias("step")))
+    )
+    walks = walks.withColumn("step_of", F.transform(by_feature, lambda x: x["step"]))
+    steps = walks.select(
+        "geo", "s", "values", "order", "step_of",
+        F.explode(F.sequence(F.lit(0), F.lit(len(used)))).alias("t"),
     )
-    def key(idx: Column) -> Column:
-        return F.xxhash64(F.col("geo"), F.col("s"), idx)
-
-    uj = key(F.col("j"))
     pos = F.sequence(F.lit(0), F.lit(n - 1))
+    x_t = F.transform(
+        pos,
+        lambda i: F.when(
+            (slot[i] < 0) | (F.col("step_of")[slot[i]] <= F.col("t")), F.col("values")[i]
+        ).otherwise(base[i]),
+    )
+    vectors = steps.select(
+        "geo", "s", "t",
+        F.when(F.col("t") > 0, F.col("order")[F.col("t") - 1]).alias("j"),
+        array_to_vector(x_t).alias("x_t"),
+    )
+    scored = model.copy().setFeaturesCol("x_t").setPredictionCol("p").transform(vectors)
+    walk = Window.partitionBy("geo", "s").orderBy("t")
+    deltas = scored.select(
+        "geo", "j", (F.col("p") - F.lag("p").over(walk)).alias("delta")
+    ).where(F.col("j").isNotNull())
+    names = F.array(*[F.lit(f) for f in data.features])
+    return deltas.groupBy("geo", "j").agg(F.avg("delta").alias("shapley")).select(
+        "geo", names[F.col("j")].alias("feature"), "shapley"
+    )
 
-    def before(i: Column) -> Column:
-        return (key(i) < uj) | ((key(i) == uj) & (i < F.col("j")))
 
-    plus = F.transform(pos, lambda i: F.when(before(i) | (i == F.col("j")), F.col("values")[i]).otherwise(base[i]))
-    minus = F.transform(pos, lambda i: F.when(before(i), F.col("values")[i]).otherwise(base[i]))
-    pairs = rows.select(
-        "geo", "j", array_to_vector(plus).alias("x_plus"), array_to_vector(minus).alias("x_minus")
-    )
-    m_plus = model.copy().setFeaturesCol("x_plus").setPredictionCol("p_plus")
-    m_minus = model.copy().setFeaturesCol("x_minus").setPredictionCol("p_minus")
-    scored = m_minus.transform(m_plus.transform(pairs))
-    phi = scored.groupBy("geo", "j").agg(F.avg(F.col("p_plus") - F.col("p_minus")).alias("shapley"))
-    names = F.array(*[F.lit(f) for f in data.features]) if n else F.array()
-    phi = phi.withColumn("feature", names[F.col("j")])
+def tree_shapley_top5(model, data: ModelData, samples: int = 8, k: int = 5) -> DataFrame:
+    """Top-k features per scored commune by sampled Shapley value (see
+    :func:`tree_shapley_values`), ranked by absolute value, ties by name."""
+    phi = tree_shapley_values(model, data, samples)
     order = Window.partitionBy("geo").orderBy(F.desc(F.abs("shapley")), F.asc("feature"))
     return phi.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
         "geo", "rank", "feature", "shapley"

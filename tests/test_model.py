@@ -115,3 +115,64 @@ def test_tune_grid_has_one_choice(spark, fitted):
     assert len(grid) >= 4 and sum(r.chosen for r in grid) == 1
     best = min(grid, key=lambda r: (r.cv_rmse, r.num_trees, r.max_depth))
     assert [r for r in grid if r.chosen][0] == best
+
+
+def _planted(spark, n_rows=240, n_feats=5, seed=3):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n_rows):
+        x = [rnd.uniform(0, 10) for _ in range(n_feats)]
+        rows.append((f"{i:05d}", x, 3.0 * x[0] - 2.0 * x[2] + (5.0 if x[1] > 5 else 0.0) + rnd.gauss(0, 0.1)))
+    df = spark.createDataFrame(rows, "geo string, values array<double>, gap double").withColumn(
+        "features", array_to_vector("values")
+    )
+    names = [f"T|f{i}" for i in range(n_feats)]
+    return model.ModelData(names, df, df.where(F.col("geo") < "00040").drop("gap"), df)
+
+
+def _predict(fitted_model, spark, vectors):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, values array<double>")
+    out = fitted_model.transform(df.withColumn("features", array_to_vector("values")))
+    return [r.prediction for r in out.orderBy("i").collect()]
+
+
+def test_tree_shapley_exact_for_additive_model(spark):
+    """Depth-one boosted trees are a sum of one-feature steps, so every walk
+    gives each feature exactly f(reference with that feature switched) − f(reference)."""
+    from pyspark.ml.regression import GBTRegressor
+
+    data = _planted(spark)
+    gbt = GBTRegressor(labelCol="gap", maxDepth=1, maxIter=30, stepSize=0.3, seed=1).fit(data.train)
+    phi = {(r.geo, r.feature): r.shapley for r in model.tree_shapley_values(gbt, data, samples=3).collect()}
+    means = model.training_means(data)
+    used = [i for i, v in enumerate(gbt.featureImportances.toArray()) if v > 0]
+    assert used and {f for _, f in phi} == {data.features[i] for i in used}
+    score = data.score.select("geo", "values").collect()
+    for r in score[:10]:
+        vectors = [means]
+        for j in used:
+            v = list(means)
+            v[j] = r["values"][j]
+            vectors.append(v)
+        p = _predict(gbt, spark, vectors)
+        for k, j in enumerate(used):
+            assert math.isclose(phi[(r.geo, data.features[j])], p[k + 1] - p[0], abs_tol=1e-9)
+
+
+def test_tree_shapley_adds_up_to_prediction_gap(spark):
+    """Contributions of every walk add up to f(commune) − f(reference)."""
+    from pyspark.ml.regression import RandomForestRegressor
+
+    data = _planted(spark, seed=5)
+    rf = RandomForestRegressor(labelCol="gap", numTrees=12, maxDepth=4, seed=2).fit(data.train)
+    phi = model.tree_shapley_values(rf, data, samples=4)
+    sums = {r.geo: r.total for r in phi.groupBy("geo").agg(F.sum("shapley").alias("total")).collect()}
+    score = data.score.select("geo", "values").orderBy("geo").collect()
+    means = model.training_means(data)
+    p = _predict(rf, spark, [means] + [r["values"] for r in score])
+    assert len(sums) == len(score)
+    for k, r in enumerate(score):
+        assert math.isclose(sums[r.geo], p[k + 1] - p[0], abs_tol=1e-9)
+    top = model.tree_shapley_top5(rf, data, samples=4)
+    assert top.where(F.col("rank") > 5).count() == 0
+    assert top.groupBy("geo").count().count() == len(score)
