@@ -11,5 +11,5 @@ SELECT k.code,
     k.code IN (SELECT code FROM obs) AS in_observations,
     k.code IN (SELECT code FROM com) AS in_communes,
     k.code IN (SELECT code FROM bnd) AS in_boundaries,
-    coalesce((SELECT has_coordinates FROM com WHERE com.code = k.code), false) AS has_coordinates
+    coalesce((SELECT bool_or(has_coordinates) FROM com WHERE com.code = k.code), false) AS has_coordinates
 FROM codes k
