@@ -352,8 +352,22 @@ def _data(spark: SparkSession, data_dir: str, without_age: bool = False) -> mode
     return model.model_data(_obs(spark, data_dir), _aliases(spark, data_dir), without_age)
 
 
+def _tuning_root(spark: SparkSession, data_dir: str) -> str:
+    return store.output_root(spark, f"random-forest-tuning-{_tag(data_dir)}")
+
+
+def _chosen_forest_settings(spark: SparkSession, data_dir: str) -> tuple[int, int] | None:
+    """(trees, depth) chosen by the latest forest search on this input, if one ran."""
+    root = _tuning_root(spark, data_dir)
+    if store.latest_version_path(spark, root) is None:
+        return None
+    row = store.read_latest(spark, root).where("chosen").first()
+    return (row.num_trees, row.max_depth) if row is not None else None
+
+
 def _fit(spark, data_dir, data, kind, without_age=False):
-    return model.fit_model(spark, data, kind, os.path.abspath(data_dir), without_age)
+    settings = _chosen_forest_settings(spark, data_dir) if kind == "random_forest" else None
+    return model.fit_model(spark, data, kind, os.path.abspath(data_dir), without_age, settings)
 
 
 def _scored(spark: SparkSession, data_dir: str, kind: str, without_age: bool = False) -> DataFrame:
@@ -384,7 +398,11 @@ def _all_predictions(spark, data_dir, data, without_age=False) -> dict[str, Data
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.tune_random_forest(_data(spark, data_dir))
+    """Cross-validated forest search; the grid is written so that later forest
+    fits on the same input take the chosen settings."""
+    grid = model.tune_random_forest(_data(spark, data_dir))
+    path = store.write_version(grid.coalesce(1), _tuning_root(spark, data_dir))
+    return spark.read.parquet(path)
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -282,9 +282,12 @@ MODEL_CLASSES = {
 _FITTED: dict[tuple, object] = {}
 
 
-def _store_root(spark: SparkSession, data_key: str, kind: str, without_age: bool) -> str:
+def _store_root(spark: SparkSession, data_key: str, kind: str, without_age: bool,
+                settings: tuple[int, int] | None = None) -> str:
     tag = hashlib.sha1(data_key.encode()).hexdigest()[:12]
     suffix = "-without-age" if without_age else ""
+    if settings is not None:
+        suffix += f"-trees{settings[0]}-depth{settings[1]}"
     return store.output_root(spark, f"models/{kind}{suffix}-{tag}")
 
 
@@ -292,13 +295,16 @@ def fit_model(spark: SparkSession, data: ModelData, kind: str, data_key: str,
               without_age: bool = False, rf_settings: tuple[int, int] | None = None):
     """Fit (or reuse) a model; it is saved with its feature list.
 
-    A model fitted for the same input folder and feature set in this session
-    or stored under the model folder is reused.
+    A model fitted for the same input folder, feature set and forest settings
+    in this session or stored under the model folder is reused.
+    ``rf_settings`` (number of trees, depth) applies to the random forest only.
     """
-    memo = (data_key, kind, without_age)
+    if kind != "random_forest":
+        rf_settings = None
+    memo = (data_key, kind, without_age, rf_settings)
     if memo in _FITTED:
         return _FITTED[memo]
-    root = _store_root(spark, data_key, kind, without_age)
+    root = _store_root(spark, data_key, kind, without_age, rf_settings)
     saved = _saved_model_path(spark, root, data.features)
     if saved is not None:
         model = MODEL_CLASSES[kind].load(os.path.join(saved, "model"))

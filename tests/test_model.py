@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrastat import jobs
 from terrastat.plans import model
+from terrastat.sources import store
 
 
 def test_lasso_finds_planted_linear_model(spark):
@@ -117,6 +118,21 @@ def test_tune_grid_has_one_choice(spark, fitted):
     assert [r for r in grid if r.chosen][0] == best
 
 
+def test_forest_takes_tuned_settings(spark, sf_small, scratch_dir):
+    """Once the search has run on an input, forests fitted on it use the chosen settings."""
+    spark.conf.set(store.OUTPUT_SETTING, scratch_dir)
+    try:
+        assert jobs._chosen_forest_settings(spark, sf_small) is None
+        grid = jobs.tune_random_forest(spark, sf_small).collect()
+        chosen = [r for r in grid if r.chosen][0]
+        assert jobs._chosen_forest_settings(spark, sf_small) == (chosen.num_trees, chosen.max_depth)
+        forest = jobs._fit(spark, sf_small, jobs._data(spark, sf_small), "random_forest")
+        assert forest.getNumTrees == chosen.num_trees
+        assert forest.getMaxDepth() == chosen.max_depth
+    finally:
+        spark.conf.unset(store.OUTPUT_SETTING)
+
+
 def _planted(spark, n_rows=240, n_feats=5, seed=3):
     rnd = random.Random(seed)
     rows = []
