@@ -497,9 +497,15 @@ def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
     f(commune) − f(reference). A feature no tree splits on never changes a
     prediction, so its value is exactly 0 and it is left out.
 
-    Vectors are built in-row and scored by the model's distributed
+    Vectors are built in-row (one plain expression per position, so they
+    stay in generated code) and scored by the model's distributed
     ``transform``; the step differences are a ``lag`` within one (commune,
     sample) walk, a window bounded by the number of split features.
+
+    Scored communes are hash-partitioned by code once, before the walks are
+    exploded: the walk window, the per-feature average and the top-k ranking
+    all group by the commune code and reuse that partitioning, so the only
+    shuffle moves one row per commune, not one row per walk step.
     """
     spark = data.score.sparkSession
     used = [i for i, v in enumerate(model.featureImportances.toArray().tolist()) if v > 0]
@@ -507,10 +513,8 @@ def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
         return spark.createDataFrame([], "geo string, feature string, shapley double")
     means = training_means(data)
     n = len(data.features)
-    base = F.array(*[F.lit(m) for m in means])
     slot_of = {j: k for k, j in enumerate(used)}
-    slot = F.array(*[F.lit(slot_of.get(i, -1)) for i in range(n)])
-    walks = data.score.select(
+    walks = data.score.select("geo", "values").repartition("geo").select(
         "geo", "values", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("s")
     )
     drawn = F.array_sort(
@@ -529,12 +533,18 @@ def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
         "geo", "s", "values", "order", "step_of",
         F.explode(F.sequence(F.lit(0), F.lit(len(used)))).alias("t"),
     )
-    pos = F.sequence(F.lit(0), F.lit(n - 1))
-    x_t = F.transform(
-        pos,
-        lambda i: F.when(
-            (slot[i] < 0) | (F.col("step_of")[slot[i]] <= F.col("t")), F.col("values")[i]
-        ).otherwise(base[i]),
+    # Position i holds the commune's value once its feature has been switched
+    # (features no tree splits on keep the commune's value throughout), else
+    # the training mean.
+    x_t = F.array(
+        *[
+            F.col("values")[i]
+            if i not in slot_of
+            else F.when(F.col("step_of")[slot_of[i]] <= F.col("t"), F.col("values")[i]).otherwise(
+                F.lit(means[i])
+            )
+            for i in range(n)
+        ]
     )
     vectors = steps.select(
         "geo", "s", "t",
