@@ -201,12 +201,23 @@ def density_map_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density map table; the outlines with their properties are also written
-    as one newline-delimited GeoJSON map folder."""
-    table = geo.density_choropleth(_density(spark, data_dir), read_boundaries(spark, data_dir))
-    root = store.output_root(spark, f"density-map-{_tag(data_dir)}")
-    lines = geojson.feature_lines(table, ["code", "dep", "nom", "densite", "densite_clamped", "is_secret"])
-    store.write_version(lines, root, fmt="text")
-    return table.drop("geometry_type", "coordinates")
+    as one newline-delimited GeoJSON map folder.
+
+    The density table (one row per commune and year) feeds the map rows and
+    both scale bounds, so it is checkpointed once and the indicator file is
+    scanned once. The map table is written once; the GeoJSON folder and the
+    returned table both read that written version.
+    """
+    checkpoint_dir(spark)
+    density = _density(spark, data_dir).checkpoint()
+    table = geo.density_choropleth(density, read_boundaries(spark, data_dir))
+    tag = _tag(data_dir)
+    written = spark.read.parquet(
+        store.write_version(table, store.output_root(spark, f"density-map-table-{tag}"))
+    )
+    lines = geojson.feature_lines(written, ["code", "dep", "nom", "densite", "densite_clamped", "is_secret"])
+    store.write_version(lines, store.output_root(spark, f"density-map-{tag}"), fmt="text")
+    return written.drop("geometry_type", "coordinates")
 
 
 def poverty_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +355,10 @@ def activity_gap_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = model.feature_matrix(_obs(spark, data_dir), _aliases(spark, data_dir))
+    # The matrix feeds the kept-feature count, the rows and both median maps:
+    # checkpointed once, the indicator file is scanned and aggregated once.
+    checkpoint_dir(spark)
+    m = model.feature_matrix(_obs(spark, data_dir), _aliases(spark, data_dir)).checkpoint()
     return model.impute_features(m).long()
 
 
