@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrastat.operators.cells import cells_of
+from terrastat.operators.cells import cells_of, has_full_key
 from terrastat.operators.classify import (
     Classifier,
     category_column,
@@ -494,6 +494,26 @@ def unmatched_labels(spark: SparkSession, raw: DataFrame) -> DataFrame:
     ).select("report", "tab_measure_label", "n_rows")
 
 
+# Most table ids a rules table may name for them to become a scan filter; the
+# source-table catalogue is far smaller.
+MAX_FILTER_TABLES = 10_000
+
+
+def _rows_of_tables(raw: DataFrame, tables: DataFrame) -> DataFrame:
+    """Rows of ``raw`` whose table is listed in ``tables`` (one ``id_tab`` column).
+
+    The ids are few (bounded by the source-table catalogue), so they are read
+    to the driver and applied as an ``IN`` filter that reaches the Parquet scan:
+    no shuffle of the indicator rows by a table id, a key with few values and
+    very unequal row counts. A list longer than ``MAX_FILTER_TABLES`` falls
+    back to a semi join.
+    """
+    ids = [r[0] for r in tables.limit(MAX_FILTER_TABLES + 1).collect()]
+    if len(ids) > MAX_FILTER_TABLES:
+        return raw.join(tables, "id_tab", "left_semi")
+    return raw.where(F.col("id_tab").isin([i for i in ids if i is not None]))
+
+
 def classify_by_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Share reports driven by a user-supplied rules table.
 
@@ -501,10 +521,12 @@ def classify_by_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     (id_tab, label) -> category map is joined to the current cells, and sums
     and shares follow per report, territory, year and category.
     """
-    tables = rules.select("id_tab").distinct()
-    src = raw.join(tables, "id_tab", "left_semi")
+    src = _rows_of_tables(raw, rules.select("id_tab").distinct())
     cells = cells_of(src)
-    labels = cells.select("id_tab", "tab_measure_label").distinct()
+    # Every row with a full key is the current row of its cell or a revision of
+    # one, so the labels of the current cells are the distinct labels of those
+    # rows: a map-side distinct, without a second per-cell choice.
+    labels = src.where(has_full_key(src)).select("id_tab", "tab_measure_label").distinct()
     classes = classify_with_rules_table(labels, rules).where(F.col("category").isNotNull())
     joined = cells.join(classes, ["id_tab", "tab_measure_label"])
     group = ["report", *GROUP]
