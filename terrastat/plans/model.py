@@ -503,9 +503,10 @@ def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
     sample) walk, a window bounded by the number of split features.
 
     Scored communes are hash-partitioned by code once, before the walks are
-    exploded: the walk window, the per-feature average and the top-k ranking
-    all group by the commune code and reuse that partitioning, so the only
-    shuffle moves one row per commune, not one row per walk step.
+    exploded, into ``spark.sql.shuffle.partitions`` parts: the walk window,
+    the per-feature average and the top-k ranking all group by the commune
+    code and reuse that partitioning, so the only shuffle moves one row per
+    commune, not one row per walk step.
     """
     spark = data.score.sparkSession
     used = [i for i, v in enumerate(model.featureImportances.toArray().tolist()) if v > 0]
@@ -514,7 +515,11 @@ def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
     means = training_means(data)
     n = len(data.features)
     slot_of = {j: k for k, j in enumerate(used)}
-    walks = data.score.select("geo", "values").repartition("geo").select(
+    # An explicit partition count: the shuffled rows are few and small, and
+    # adaptive execution would otherwise merge them into a handful of tasks,
+    # leaving all the (much larger) walk work to those tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    walks = data.score.select("geo", "values").repartition(parts, "geo").select(
         "geo", "values", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("s")
     )
     drawn = F.array_sort(
