@@ -26,6 +26,7 @@ from terrastat.sources.tables import (
     read_label_aliases,
     read_observations,
     read_territories,
+    table_path,
 )
 from terrastat.streaming import observations as streams
 
@@ -379,9 +380,16 @@ def _chosen_forest_settings(spark: SparkSession, data_dir: str) -> tuple[int, in
     return (row.num_trees, row.max_depth) if row is not None else None
 
 
+def _model_key(spark: SparkSession, data_dir: str) -> str:
+    """Input folder plus a digest of the files the models learn from: a model
+    saved for this folder is reused only while those files are unchanged."""
+    inputs = [table_path(data_dir, "observations"), table_path(data_dir, "label_aliases")]
+    return f"{os.path.abspath(data_dir)}|{store.fingerprint(spark, inputs)}"
+
+
 def _fit(spark, data_dir, data, kind, without_age=False):
     settings = _chosen_forest_settings(spark, data_dir) if kind == "random_forest" else None
-    return model.fit_model(spark, data, kind, os.path.abspath(data_dir), without_age, settings)
+    return model.fit_model(spark, data, kind, _model_key(spark, data_dir), without_age, settings)
 
 
 def _scored(spark: SparkSession, data_dir: str, kind: str, without_age: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -51,6 +52,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths`` (relative name, size, modification time).
+
+    It changes when a file is added, removed or rewritten, so outputs derived
+    from these inputs (saved models) are not reused after the input changed.
+    The listing is the one Spark makes anyway to read the files.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        digest.update(path.encode())
+        if not fs.exists(p):
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        for name, size, mtime in sorted(entries):
+            digest.update(f"{name}\t{size}\t{mtime}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Version folders under ``root`` whose write has committed, oldest first."""
     fs, p = _fs(spark, root)

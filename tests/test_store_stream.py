@@ -27,6 +27,17 @@ def test_versions_replace_without_deleting(spark, scratch_dir):
     assert p1 == p2 and spark.read.parquet(p1).count() == 7
 
 
+def test_fingerprint_follows_file_changes(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "observations.parquet")
+    spark.range(5).write.parquet(table)
+    first = store.fingerprint(spark, [table])
+    assert store.fingerprint(spark, [table]) == first
+    spark.range(3).write.mode("append").parquet(table)
+    assert store.fingerprint(spark, [table]) != first
+    missing = os.path.join(scratch_dir, "absent.parquet")
+    assert store.fingerprint(spark, [missing]) != store.fingerprint(spark, [table])
+
+
 def test_merge_equals_full_ingest_for_any_cutoff(spark, odd_dir, scratch_dir):
     raw = read_observations(spark, odd_dir).cache()
     full = ingest.ingest_observations(raw)
