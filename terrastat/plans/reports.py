@@ -510,7 +510,7 @@ def _rows_of_tables(raw: DataFrame, tables: DataFrame) -> DataFrame:
     """
     ids = [r[0] for r in tables.limit(MAX_FILTER_TABLES + 1).collect()]
     if len(ids) > MAX_FILTER_TABLES:
-        return raw.join(tables, "id_tab", "left_semi")
+        return raw.join(tables, "id_tab", "left_semi").select(*raw.columns)
     return raw.where(F.col("id_tab").isin([i for i in ids if i is not None]))
 
 

@@ -131,3 +131,15 @@ def test_rule_registry_job_matches_reports(spark, odd_dir):
         assert a.keys() == b.keys(), name
         for k in a:
             assert abs(a[k][0] - b[k][0]) < 1e-6 and abs(a[k][1] - b[k][1]) < 1e-6, (name, k)
+
+
+def test_table_filter_equals_semi_join(spark, odd_dir, monkeypatch):
+    """The scan filter built from a rules table's ids keeps exactly the rows a
+    semi join keeps, including when the ids hold a null."""
+    raw = read_observations(spark, odd_dir)
+    tables = spark.createDataFrame([("FAM_T3",), ("LOG_T3",), (None,)], "id_tab string")
+    filtered = sorted(map(tuple, reports._rows_of_tables(raw, tables).collect()), key=repr)
+    monkeypatch.setattr(reports, "MAX_FILTER_TABLES", 1)
+    joined = sorted(map(tuple, reports._rows_of_tables(raw, tables).collect()), key=repr)
+    assert filtered == joined
+    assert filtered and {r[raw.columns.index("id_tab")] for r in filtered} <= {"FAM_T3", "LOG_T3"}
