@@ -28,6 +28,7 @@ from terrastat.operators.classify import (
     rules_table,
 )
 from terrastat.operators.shares import GROUP, shares_known, shares_open
+from terrastat.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -514,6 +515,25 @@ def _rows_of_tables(raw: DataFrame, tables: DataFrame) -> DataFrame:
     return raw.where(F.col("id_tab").isin([i for i in ids if i is not None]))
 
 
+# Most (report, table, label) rows the category map may have to be broadcast to
+# every task; the label dictionary of the published tables is far smaller.
+MAX_BROADCAST_CLASSES = 200_000
+
+
+def _bounded_broadcast(classes: DataFrame) -> DataFrame:
+    """The category map, broadcast when its counted size is within the bound.
+
+    The map is checkpointed (in the shared checkpoint folder) and counted, so
+    the broadcast rests on a measured row count, not on the planner's
+    estimate; above the bound the join is left to the planner (sort-merge
+    with adaptive skew handling) rather than shuffling the cells by label on
+    a guess.
+    """
+    checkpoint_dir(classes.sparkSession)
+    classes = classes.checkpoint()
+    return F.broadcast(classes) if classes.count() <= MAX_BROADCAST_CLASSES else classes
+
+
 def classify_by_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Share reports driven by a user-supplied rules table.
 
@@ -528,7 +548,7 @@ def classify_by_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     # rows: a map-side distinct, without a second per-cell choice.
     labels = src.where(has_full_key(src)).select("id_tab", "tab_measure_label").distinct()
     classes = classify_with_rules_table(labels, rules).where(F.col("category").isNotNull())
-    joined = cells.join(classes, ["id_tab", "tab_measure_label"])
+    joined = cells.join(_bounded_broadcast(classes), ["id_tab", "tab_measure_label"])
     group = ["report", *GROUP]
     sums = joined.groupBy(*group, "category").agg(
         F.coalesce(F.sum("obs_value"), F.lit(0.0)).alias("total_groupe"),
