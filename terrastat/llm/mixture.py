@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastat.llm.tables import kept, small_side
+from terrastat.llm.tables import free_name, kept, small_side
 
 MOST_COPIES = 3
 #: Bins of a source's ranks; only the bin where the remainder ends is sorted.
@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     onward = fill.rowsBetween(0, Window.unboundedFollowing)
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(upto), F.lit(0.0))) / F.sum("weight").over(onward)
     full = ranked.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(everything)
+        "level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(everything)
     )
     return full.select("source", "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target"))
 
@@ -100,6 +100,34 @@ def copies(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most:
     chosen = F.when(F.col("rest") <= 0, False).when(F.col("bin") != F.coalesce("last_bin", F.lit(BINS)), F.col("bin") < F.coalesce("last_bin", F.lit(BINS)))
     chosen = chosen.otherwise(F.coalesce(F.struct("rank", "doc_id", "size") <= F.col("cut"), F.lit(False)))
     return out.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", "preference", "source_size", "target",
         F.least(F.col("whole") + chosen.cast("long"), F.lit(most)).alias("copies"),
     )
+
+
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+    """The mix itself: each document of ``docs`` as often as :func:`copies` takes it.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``; its size is its number of words,
+    and longer texts are preferred.
+    """
+    size, times = free_name(docs, "size"), free_name(docs, "times")
+    sized = docs.withColumn(size, word_count(F.col("text")))
+    plan = copies(sized.select("doc_id", "source", F.col(size).alias("size"), preference(F.col(size)).alias("preference")), weights, most, seed)
+    plan = plan.where("copies > 0").select(
+        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), F.col("copies").alias(times)
+    ).distinct()
+    plan = small_side(kept(plan))
+    same = sized["doc_id"].eqNullSafe(plan["mix_id"]) & sized["source"].eqNullSafe(plan["mix_source"]) & (sized[size] == plan["mix_size"])
+    taken = sized.join(plan, same).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))))
+    return taken.select(*(sized[c] for c in docs.columns))
+
+
+def word_count(text: Column) -> Column:
+    """Words between ASCII blanks; a null text has none."""
+    return F.coalesce(F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def preference(size: Column) -> Column:
+    """From 0 for an empty text towards 1 for a long one, a half at 500 words."""
+    return size / (size + 500.0)

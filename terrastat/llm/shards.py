@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUNDS = 6
-#: Rows that are numbered together in one task, about.
-BUCKET_ROWS = 20_000
+#: Most buckets of rows that are numbered by themselves; their counts go to the driver.
+BUCKETS = 65_536
+#: Rows of a bucket, about, while there are fewer buckets.
+BUCKET_ROWS = 100
 
 
 def permuted(numbers: np.ndarray, rows: int, seed: int = 0) -> np.ndarray:
@@ -38,12 +40,12 @@ def permuted(numbers: np.ndarray, rows: int, seed: int = 0) -> np.ndarray:
 def numbered(rows: DataFrame, order: list[str], number: str) -> DataFrame:
     """Add gapless row numbers from 0 in an order that only the rows decide.
 
-    Rows are dealt into hash buckets of about ``BUCKET_ROWS`` by the ``order``
-    columns; bucket sizes, summed, give each bucket its first number. Rows equal
-    in all of these columns are interchangeable.
+    Rows are dealt into hash buckets by the ``order`` columns; bucket sizes, summed,
+    give each bucket its first number. Rows equal in all of these columns are
+    interchangeable.
     """
     total = rows.count()
-    buckets = total // BUCKET_ROWS + 1
+    buckets = min(total // BUCKET_ROWS + 1, BUCKETS)
     bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
     first = np.cumsum([0, *(sizes.get(b, 0) for b in range(buckets))])
