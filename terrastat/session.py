@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -46,20 +46,16 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that setting is
-    absent (local runs, tests) a fresh local folder is made and recorded.
+    The cluster names it in ``spark.checkpoint.dir``. Without that setting a
+    local session gets a fresh local folder; on a cluster, where executors do not
+    share local folders, it is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="terrastat-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current
-
-
-def scratch_subdir(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the shared checkpoint folder for one job's state."""
-    return os.path.join(checkpoint_dir(spark), name)
