@@ -204,14 +204,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     needed = agreements_needed(percent)
     ranked = kept(_rarest_first(classes))
 
-    rarest = F.slice("ranked", 1, COORDINATES - needed + 1)
-    postings = ranked.select("doc_id", F.explode(rarest).alias("value"))
-    lists = postings.groupBy("value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = kept(postings.join(lists, "value"))
+    # A text with fewer than ``needed`` values that others have as well is similar to none.
+    values = ranked.select("doc_id", F.posexplode("ranked").alias("place", "value"))
+    lists = values.groupBy("value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = kept(values.join(lists, "value"))
+    posted = F.col("place") <= COORDINATES - needed
 
     # First each text meets a block of the longest list that it is in.
-    longest = F.max(F.struct("size", "value")).alias("longest")
-    homes = shared.groupBy("doc_id").agg(longest).select("doc_id", "longest.*")
+    longest = F.max(F.when(posted, F.struct("size", "value"))).alias("longest")
+    homes = shared.groupBy("doc_id").agg(longest, F.count(F.lit(1)).alias("common"))
+    homes = homes.where((F.col("common") >= needed) & F.col("longest").isNotNull()).select("doc_id", "longest.*")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     homes = kept(homes.select("doc_id", "value", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block")))
     shingles = kept(_shingles_of(docs, homes, words))
@@ -222,7 +224,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = components(links).withColumnRenamed("node", "doc_id")
     placed = homes.select("doc_id", F.xxhash64("value", "block").alias("home")).join(found, "doc_id", "left")
     placed = kept(placed.withColumn("component", F.coalesce("component", "doc_id")))
-    members = kept(shared.join(placed, "doc_id"))
+    members = kept(shared.where(posted).drop("place").join(placed, "doc_id"))
     split = members.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     members = members.join(split.where("least < most").select("value"), "value").withColumn("blocks", blocks)
     members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
