@@ -27,6 +27,8 @@ KNOWN_WORDS = 300_000
 #: Turns in which the use of the pieces is learned.
 TURNS = 2
 SMOOTHING = 0.1
+#: Texts whose words are held at once.
+TEXTS = 500
 SUMS = ("n_known", "base_score", "score")
 
 
@@ -147,7 +149,7 @@ def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
 
     def tally(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, values = held.value
-        for frame in frames:
+        for frame in (f.iloc[i : i + TEXTS] for f in frames for i in range(0, len(f), TEXTS)):
             heads, rest = [], []
             for row, text in zip(frame["row"], frame["text"]):
                 words = words_of(text)
