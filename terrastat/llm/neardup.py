@@ -31,7 +31,7 @@ MISSED = 1e-6
 #: Most coordinate values of which the frequency is known everywhere; the others are rare.
 KNOWN_VALUES = 100_000
 #: Texts that are compared with each other in one task, about.
-BLOCK = 500
+BLOCK = 1000
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -154,10 +154,11 @@ def _together(rows: DataFrame, key: list[str]) -> DataFrame:
 def _unsettled(members: DataFrame, needed: int) -> DataFrame:
     """Members of a block pair that may be similar to a text of another component there.
 
-    A pair is looked at only under the rarest value that it shares, and not if
-    both were compared before (``home``).
+    A pair is looked at only under the most frequent posted value that it shares,
+    so that a large group meets in few lists, and not if both were compared before
+    (``home``).
     """
-    key = ["value", "low", "high"]
+    key, posted = ["value", "low", "high"], COORDINATES - needed + 1
 
     def settle(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in runs_of(frames, key):
@@ -173,8 +174,9 @@ def _unsettled(members: DataFrame, needed: int) -> DataFrame:
                     other = other[block[other] != block[i]]
                 other = other[(plain[other] == plain[i]).sum(axis=1) >= needed]
                 if len(other):
-                    shared = (ranked[other][:, None, :] == ranked[i][None, :, None]).any(axis=2)
-                    other = other[ranked[i][shared.argmax(axis=1)] == run["value"][0]]
+                    last = ranked[i, posted - 1 :: -1]
+                    shared = (ranked[other][:, None, :posted] == last[None, :, None]).any(axis=2)
+                    other = other[last[shared.argmax(axis=1)] == run["value"][0]]
                     used[other] = True
                     used[i] |= len(other) > 0
             if used.any():
