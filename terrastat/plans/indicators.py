@@ -363,24 +363,38 @@ def share_change_between_censuses(raw: DataFrame, y0: int = 2016, y1: int = 2022
     return g.withColumn("change_pp", F.col("part_2022") - F.col("part_2016"))
 
 
-def indicator_wide(raw: DataFrame, id_tab: str = "POP_T0", max_labels: int = 10000) -> DataFrame:
-    """One row per territory and year, one column per label of one table.
+def column_names(labels: list[str], taken: list[str]) -> dict[str, str]:
+    """A column name for each label, distinct without regard to case.
 
-    The column list is the table's label dictionary (bounded: labels of one
-    source table), read first so the pivot does not need its own distinct
-    pass; a table with more than ``max_labels`` labels is refused rather than
-    producing an unbounded schema.
+    Of labels that differ by case only, the first in code-point order keeps its text
+    and the others get a number, as file formats compare column names without case.
+    """
+    used, names = {t.lower() for t in [*taken, *labels]}, {}
+    seen = {t.lower() for t in taken}
+    for label in sorted(labels):
+        name, number = label, 1
+        while name.lower() in seen or (number > 1 and name.lower() in used):
+            number += 1
+            name = f"{label} ({number})"
+        seen.add(name.lower())
+        names[label] = name
+    return names
+
+
+def indicator_wide(raw: DataFrame, id_tab: str = "POP_T0") -> DataFrame:
+    """One row per territory and year, one column per delivered label of one table.
+
+    The column list is the table's label dictionary, read first so the pivot does
+    not need its own distinct pass. See :func:`column_names` for labels that
+    differ by case only.
     """
     cells = cells_of(raw, id_tab)
-    labels_df = cells.select("tab_measure_label").distinct().limit(max_labels + 1)
-    labels = sorted(r[0] for r in labels_df.collect())
-    if len(labels) > max_labels:
-        raise ValueError(f"{id_tab} has more than {max_labels} labels; export it in long form")
-    return (
-        cells.groupBy(*GROUP)
-        .pivot("tab_measure_label", labels)
-        .agg(F.first("obs_value"))
-    )
+    labels = [r[0] for r in cells.select("tab_measure_label").distinct().collect()]
+    names = column_names(labels, GROUP)
+    renamed = {label: name for label, name in names.items() if label != name}
+    if renamed:
+        cells = cells.replace(renamed, subset=["tab_measure_label"])
+    return cells.groupBy(*GROUP).pivot("tab_measure_label", sorted(names.values())).agg(F.first("obs_value"))
 
 
 __all__ = [

@@ -12,6 +12,7 @@ same id is a no-op.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +58,32 @@ def cube_layout(cube: DataFrame) -> DataFrame:
     )
 
 
+#: Starts the version id of batches that hold only the tables of a release.
+MERGED = "merge-"
+
+
 def write_cube_batch(cube: DataFrame, root: str, batch_id: str | None = None) -> str:
-    """Commit cube rows as one batch folder partitioned by ``id_tab``."""
+    """Commit cube rows as one batch folder partitioned by ``id_tab``.
+
+    Without an id starting with ``MERGED`` the batch is the whole cube: tables that
+    it lacks are no longer part of it.
+    """
     return store.write_version(
         cube_layout(cube.select(*CUBE_COLUMNS)), root, ["id_tab"], version_id=batch_id
     )
 
 
 def _table_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """id_tab -> folder of its latest committed batch."""
+    """id_tab -> folder of its latest committed batch, from the latest whole cube on."""
     latest: dict[str, str] = {}
     for version in store.committed_versions(spark, root):
+        if not version.partition("~")[2].startswith(MERGED):
+            latest.clear()
         fs, p = store._fs(spark, os.path.join(root, version))
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("id_tab="):
-                latest[name[len("id_tab="):]] = os.path.join(root, version, name)
+                latest[unquote(name[len("id_tab="):])] = os.path.join(root, version, name)
     return latest
 
 
@@ -108,13 +119,14 @@ def merge_release(spark: SparkSession, root: str, release_raw: DataFrame,
     the same release finds its committed batch and does nothing; a run that
     stopped before committing leaves no visible trace and is simply redone.
     """
+    batch = f"{MERGED}{release_id or store.new_version_id()}"
     touched = [r[0] for r in release_raw.select("id_tab").distinct().collect()]
     if not touched:
         return root
     old = read_cube(spark, root, touched)
     new = parse_observations(release_raw).where(has_full_key(release_raw))
     merged = latest_per_cell(old.unionByName(new.select(*old.columns)))
-    return write_cube_batch(merged, root, release_id)
+    return write_cube_batch(merged, root, batch)
 
 
 def cube_as_of(raw: DataFrame, instant: str = "2023-01-01 00:00:00") -> DataFrame:

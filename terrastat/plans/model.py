@@ -279,9 +279,6 @@ MODEL_CLASSES = {
     "boosted_trees": GBTRegressionModel,
 }
 
-_FITTED: dict[tuple, object] = {}
-
-
 def _store_root(spark: SparkSession, data_key: str, kind: str, without_age: bool,
                 settings: tuple[int, int] | None = None) -> str:
     tag = hashlib.sha1(data_key.encode()).hexdigest()[:12]
@@ -301,9 +298,6 @@ def fit_model(spark: SparkSession, data: ModelData, kind: str, data_key: str,
     """
     if kind != "random_forest":
         rf_settings = None
-    memo = (data_key, kind, without_age, rf_settings)
-    if memo in _FITTED:
-        return _FITTED[memo]
     root = _store_root(spark, data_key, kind, without_age, rf_settings)
     saved = _saved_model_path(spark, root, data.features)
     if saved is not None:
@@ -322,7 +316,6 @@ def fit_model(spark: SparkSession, data: ModelData, kind: str, data_key: str,
         spark.createDataFrame(
             list(enumerate(data.features)), "position int, feature string"
         ).coalesce(1).write.parquet(os.path.join(path, "features"))
-    _FITTED[memo] = model
     return model
 
 
@@ -376,10 +369,9 @@ def evaluate(preds: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("_sse"),
-        F.sum(F.col("gap") * F.col("gap")).alias("_s2"),
-        F.sum("gap").alias("_s1"),
+        F.var_pop("gap").alias("_variance"),
     )
-    sst = F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n")
+    sst = F.col("_variance") * F.col("n")
     return g.select(
         "model", "n", "rmse", "mae",
         F.when(sst > 1e-12, F.lit(1.0) - F.col("_sse") / sst).alias("r2"),

@@ -104,17 +104,19 @@ def write_version(
     """Write ``df`` as a new committed version under ``root``; return its path.
 
     Passing the same ``version_id`` again after a committed write is a no-op,
-    which makes a retried job idempotent. Each attempt writes its own folder
-    (``<id>.<attempt>``), so an attempt that died half-way is never reused
-    and nothing has to be deleted.
+    which makes a retried job idempotent. Each attempt writes its own folder,
+    named by the time and then the id, so versions sort by time whatever their
+    ids are, an attempt that died half-way is never reused and nothing has to be
+    deleted.
     """
     spark = df.sparkSession
-    vid = version_id or new_version_id()
+    name = new_version_id()
     if version_id is not None:
-        for name in committed_versions(spark, root):
-            if name.startswith(f"{VERSION_PREFIX}{version_id}."):
-                return os.path.join(root, name)
-    path = os.path.join(root, f"{VERSION_PREFIX}{vid}.{uuid.uuid4().hex[:6]}")
+        for written in committed_versions(spark, root):
+            if written.partition("~")[2] == version_id:
+                return os.path.join(root, written)
+        name = f"{name}~{version_id}"
+    path = os.path.join(root, f"{VERSION_PREFIX}{name}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
