@@ -342,7 +342,7 @@ EMPLOYMENT_GROUPS = C(
         ("Ouvriers", "ouvriers"),
     ],
 )
-EMPLOYMENT_STATUS = C("folded", [("Occupé", "actif occupe"), ("Total", "actif")])
+EMPLOYMENT_STATUS = C("folded", [("Occupé", ("actif occupe", "actifs occupes")), ("Total", "actif")])
 
 
 def classified_cells(cells: DataFrame, report: ShareReport) -> DataFrame:

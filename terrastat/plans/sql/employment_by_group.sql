@@ -25,7 +25,7 @@ folded AS (
 ),
 classified AS (
     SELECT geo, geo_object_label, time_period, obs_value,
-        CASE WHEN contains(f, 'actif occupe') THEN 'Occupé' WHEN contains(f, 'actif') THEN 'Total' END AS act,
+        CASE WHEN contains(f, 'actif occupe') OR contains(f, 'actifs occupes') THEN 'Occupé' WHEN contains(f, 'actif') THEN 'Total' END AS act,
         CASE WHEN contains(f, 'agriculteurs') THEN 'Agriculteurs'
              WHEN contains(f, 'artisans') THEN 'Artisans, commerçants et chefs d’entreprise'
              WHEN contains(f, 'cadres et professions') THEN 'Cadres et professions intellectuelles supérieures'

@@ -31,12 +31,11 @@ def test_first_match_priority(spark):
         [("Inactifs x Ouvriers",), ("ACTIF OCCUPÉ x Ouvriers",), ("Actifs occupés x Ouvriers",)],
         "tab_measure_label string",
     )
-    # The status rule looks for the singular 'actif occupe': the plural
-    # 'actifs occupes' contains only 'actif', like 'inactifs'.
+    # 'Inactifs' contains 'actif' and so counts in the total.
     assert dict(act.select("tab_measure_label", category_column(emp)).collect()) == {
         "Inactifs x Ouvriers": "Total",
         "ACTIF OCCUPÉ x Ouvriers": "Occupé",
-        "Actifs occupés x Ouvriers": "Total",
+        "Actifs occupés x Ouvriers": "Occupé",
     }
 
 
