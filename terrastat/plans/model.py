@@ -4,8 +4,8 @@ explanation and maps.
 Data layout. One row per commune and year carries its features as a map
 (feature name -> value). The list of kept features is a dictionary of source
 labels (bounded by the labels, not the data); it is read on the driver once
-to fix the vector layout. Imputation, vector assembly, contributions and
-Shapley sampling then run inside each row with array functions, and the
+to fix the vector layout. Imputation, vector assembly and linear
+contributions then run inside each row with array functions, and the
 models are MLlib estimators, so all heavy work is distributed.
 
 Feature name = ``id_tab|label`` with 2023 wordings mapped to 2022 ones.
@@ -29,12 +29,14 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import departement_of
 from terrastat.operators.cells import cells_of
+from terrastat.operators.tree_contributions import with_contributions
 from terrastat.plans.catalogue import harmonise
 from terrastat.session import checkpoint_dir
 from terrastat.sources import store
@@ -265,7 +267,7 @@ def fit_lasso(train: DataFrame, folds: int = 3) -> LinearRegressionModel:
     grid = ParamGridBuilder().addGrid(lr.regParam, LASSO_PENALTIES).build()
     ev = RegressionEvaluator(labelCol="gap", predictionCol="prediction", metricName="rmse")
     if train.count() < folds:
-        return lr.setRegParam(max(LASSO_PENALTIES)).fit(train)
+        raise ValueError(f"cross-validation needs at least {folds} training rows, one for each fold")
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, numFolds=folds,
                         foldCol="fold", parallelism=len(LASSO_PENALTIES))
     res = cv.fit(balanced_folds(train, folds))
@@ -342,13 +344,6 @@ def predictions(model, data: ModelData) -> DataFrame:
     )
 
 
-def train_and_score(spark: SparkSession, raw: DataFrame, aliases: DataFrame, kind: str,
-                    data_key: str, without_age: bool = False) -> tuple[DataFrame, object, ModelData]:
-    data = model_data(raw, aliases, without_age)
-    model = fit_model(spark, data, kind, data_key, without_age)
-    return predictions(model, data), model, data
-
-
 # -------------------------------------------------------------- evaluation
 
 
@@ -409,13 +404,7 @@ def coefficient_importance(spark: SparkSession, models: dict, data: ModelData) -
 
 def training_means(data: ModelData) -> list[float]:
     """Mean of every feature over the training rows (one small vector)."""
-    n = len(data.features)
-    if n == 0:
-        return []
-    agg = data.train.select(
-        *[F.avg(F.col("values")[i]).alias(f"m{i}") for i in range(n)]
-    ).first()
-    return [float(agg[i]) if agg[i] is not None else 0.0 for i in range(n)]
+    return data.train.select(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
 
 
 def linear_contributions_top5(lasso, data: ModelData, k: int = 5) -> DataFrame:
@@ -476,97 +465,17 @@ def what_if(lasso, data: ModelData, feature: str, new_value: float) -> DataFrame
     )
 
 
-def tree_shapley_values(model, data: ModelData, samples: int = 8) -> DataFrame:
-    """Sampled Shapley value of every split feature for every scored commune.
-
-    Permutation sampling with the training means as the reference. For each
-    commune and sample a random order of the split features is drawn from a
-    hash of (commune, sample, feature); walking that order, the features are
-    switched one by one from the reference to the commune's value, and each
-    step's change of prediction is the marginal contribution of the feature
-    switched. One walk scores ``used + 1`` vectors and yields a contribution
-    for every split feature, and the contributions of a walk add up exactly to
-    f(commune) − f(reference). A feature no tree splits on never changes a
-    prediction, so its value is exactly 0 and it is left out.
-
-    Vectors are built in-row (one plain expression per position, so they
-    stay in generated code) and scored by the model's distributed
-    ``transform``; the step differences are a ``lag`` within one (commune,
-    sample) walk, a window bounded by the number of split features.
-
-    Scored communes are hash-partitioned by code once, before the walks are
-    exploded, into ``spark.sql.shuffle.partitions`` parts: the walk window,
-    the per-feature average and the top-k ranking all group by the commune
-    code and reuse that partitioning, so the only shuffle moves one row per
-    commune, not one row per walk step.
-    """
-    spark = data.score.sparkSession
-    used = [i for i, v in enumerate(model.featureImportances.toArray().tolist()) if v > 0]
-    if not used:
-        return spark.createDataFrame([], "geo string, feature string, shapley double")
-    means = training_means(data)
-    n = len(data.features)
-    slot_of = {j: k for k, j in enumerate(used)}
-    # An explicit partition count: the shuffled rows are few and small, and
-    # adaptive execution would otherwise merge them into a handful of tasks,
-    # leaving all the (much larger) walk work to those tasks.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    walks = data.score.select("geo", "values").repartition(parts, "geo").select(
-        "geo", "values", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("s")
-    )
-    drawn = F.array_sort(
-        F.transform(
-            F.array(*[F.lit(j) for j in used]),
-            lambda j: F.struct(F.xxhash64(F.col("geo"), F.col("s"), j).alias("k"), j.alias("j")),
-        )
-    )
-    walks = walks.withColumn("order", F.transform(drawn, lambda x: x["j"]))
-    # Step at which each split feature is switched (1-based), in the order of ``used``.
-    by_feature = F.array_sort(
-        F.transform(F.col("order"), lambda j, p: F.struct(j.alias("j"), (p + 1).alias("step")))
-    )
-    walks = walks.withColumn("step_of", F.transform(by_feature, lambda x: x["step"]))
-    steps = walks.select(
-        "geo", "s", "values", "order", "step_of",
-        F.explode(F.sequence(F.lit(0), F.lit(len(used)))).alias("t"),
-    )
-    # Position i holds the commune's value once its feature has been switched
-    # (features no tree splits on keep the commune's value throughout), else
-    # the training mean.
-    x_t = F.array(
-        *[
-            F.col("values")[i]
-            if i not in slot_of
-            else F.when(F.col("step_of")[slot_of[i]] <= F.col("t"), F.col("values")[i]).otherwise(
-                F.lit(means[i])
-            )
-            for i in range(n)
-        ]
-    )
-    vectors = steps.select(
-        "geo", "s", "t",
-        F.when(F.col("t") > 0, F.col("order")[F.col("t") - 1]).alias("j"),
-        array_to_vector(x_t).alias("x_t"),
-    )
-    scored = model.copy().setFeaturesCol("x_t").setPredictionCol("p").transform(vectors)
-    walk = Window.partitionBy("geo", "s").orderBy("t")
-    deltas = scored.select(
-        "geo", "j", (F.col("p") - F.lag("p").over(walk)).alias("delta")
-    ).where(F.col("j").isNotNull())
-    names = F.array(*[F.lit(f) for f in data.features])
-    return deltas.groupBy("geo", "j").agg(F.avg("delta").alias("shapley")).select(
-        "geo", names[F.col("j")].alias("feature"), "shapley"
-    )
+def tree_shapley_values(model, data: ModelData) -> DataFrame:
+    """Exact Shapley value of every split feature for every scored commune, with the
+    training means as the reference (see :mod:`terrastat.operators.tree_contributions`).
+    A feature that no tree splits on has the value 0 and is left out."""
+    shares = with_contributions(data.score, model, training_means(data), data.features)
+    return shares.select("geo", "feature", "shapley")
 
 
-def tree_shapley_top5(model, data: ModelData, samples: int = 8, k: int = 5) -> DataFrame:
-    """Top-k features per scored commune by sampled Shapley value (see
-    :func:`tree_shapley_values`), ranked by absolute value, ties by name."""
-    phi = tree_shapley_values(model, data, samples)
-    order = Window.partitionBy("geo").orderBy(F.desc(F.abs("shapley")), F.asc("feature"))
-    return phi.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
-        "geo", "rank", "feature", "shapley"
-    )
+def tree_shapley_top5(model, data: ModelData, k: int = 5) -> DataFrame:
+    """Top-k features per scored commune by Shapley value, ranked by its size, ties by name."""
+    return with_contributions(data.score, model, training_means(data), data.features, k)
 
 
 def tune_random_forest(data: ModelData, trees=(10, 30), depths=(3, 5), folds: int = 3,

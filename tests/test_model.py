@@ -153,13 +153,13 @@ def _predict(fitted_model, spark, vectors):
 
 
 def test_tree_shapley_exact_for_additive_model(spark):
-    """Depth-one boosted trees are a sum of one-feature steps, so every walk
-    gives each feature exactly f(reference with that feature switched) − f(reference)."""
+    """Depth-one boosted trees are a sum of one-feature steps, so each
+    feature has exactly f(reference with that feature switched) − f(reference)."""
     from pyspark.ml.regression import GBTRegressor
 
     data = _planted(spark)
     gbt = GBTRegressor(labelCol="gap", maxDepth=1, maxIter=30, stepSize=0.3, seed=1).fit(data.train)
-    phi = {(r.geo, r.feature): r.shapley for r in model.tree_shapley_values(gbt, data, samples=3).collect()}
+    phi = {(r.geo, r.feature): r.shapley for r in model.tree_shapley_values(gbt, data).collect()}
     means = model.training_means(data)
     used = [i for i, v in enumerate(gbt.featureImportances.toArray()) if v > 0]
     assert used and {f for _, f in phi} == {data.features[i] for i in used}
@@ -176,12 +176,12 @@ def test_tree_shapley_exact_for_additive_model(spark):
 
 
 def test_tree_shapley_adds_up_to_prediction_gap(spark):
-    """Contributions of every walk add up to f(commune) − f(reference)."""
+    """Contributions add up to f(commune) − f(reference)."""
     from pyspark.ml.regression import RandomForestRegressor
 
     data = _planted(spark, seed=5)
     rf = RandomForestRegressor(labelCol="gap", numTrees=12, maxDepth=4, seed=2).fit(data.train)
-    phi = model.tree_shapley_values(rf, data, samples=4)
+    phi = model.tree_shapley_values(rf, data)
     sums = {r.geo: r.total for r in phi.groupBy("geo").agg(F.sum("shapley").alias("total")).collect()}
     score = data.score.select("geo", "values").orderBy("geo").collect()
     means = model.training_means(data)
@@ -189,6 +189,35 @@ def test_tree_shapley_adds_up_to_prediction_gap(spark):
     assert len(sums) == len(score)
     for k, r in enumerate(score):
         assert math.isclose(sums[r.geo], p[k + 1] - p[0], abs_tol=1e-9)
-    top = model.tree_shapley_top5(rf, data, samples=4)
+    top = model.tree_shapley_top5(rf, data)
     assert top.where(F.col("rank") > 5).count() == 0
     assert top.groupBy("geo").count().count() == len(score)
+
+
+def test_tree_shapley_equals_mean_over_all_orders(spark):
+    """Brute force: switch the features on in every order and average the steps."""
+    from itertools import permutations
+
+    from pyspark.ml.regression import GBTRegressor
+
+    data = _planted(spark, n_feats=4, seed=9)
+    gbt = GBTRegressor(labelCol="gap", maxDepth=4, maxIter=5, stepSize=0.5, seed=1).fit(data.train)
+    phi = {(r.geo, r.feature): r.shapley for r in model.tree_shapley_values(gbt, data).collect()}
+    means, rows = model.training_means(data), data.score.select("geo", "values").orderBy("geo").collect()[:5]
+    mixes = [[r["values"][i] if s >> i & 1 else means[i] for i in range(4)] for r in rows for s in range(16)]
+    predicted = _predict(gbt, spark, mixes)
+    for k, r in enumerate(rows):
+        value, expected = predicted[16 * k : 16 * k + 16], [0.0] * 4
+        for order in permutations(range(4)):
+            on = 0
+            for i in order:
+                expected[i] += (value[on | 1 << i] - value[on]) / 24
+                on |= 1 << i
+        for i in range(4):
+            assert math.isclose(phi.get((r.geo, f"T|f{i}"), 0.0), expected[i], abs_tol=1e-9)
+
+
+def test_lasso_needs_a_row_for_each_fold(spark):
+    data = _planted(spark, n_rows=2)
+    with pytest.raises(ValueError, match="at least 3 training rows"):
+        model.fit_lasso(data.train)
