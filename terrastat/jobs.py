@@ -31,8 +31,8 @@ from terrastat.sources.tables import (
 from terrastat.streaming import observations as streams
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def _tag(spark: SparkSession, data_dir: str) -> str:
+    return hashlib.sha1(store.full_path(spark, data_dir).encode()).hexdigest()[:12]
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +79,10 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_labels(spark, _obs(spark, data_dir))
 
 
-def rule_registry_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All built-in reports recomputed through the rules-table classifier."""
-    return reports.classify_by_rules(_obs(spark, data_dir), reports.registry_rules(spark))
+def rule_registry_classify(spark: SparkSession, data_dir: str, rules: DataFrame | None = None) -> DataFrame:
+    """Reports by a rules table (see :data:`terrastat.operators.classify.RULES_SCHEMA`);
+    without one, all built-in reports."""
+    return reports.classify_by_rules(_obs(spark, data_dir), reports.share_rules(spark) if rules is None else rules)
 
 
 # ------------------------------------------------------------ indicators
@@ -170,12 +171,14 @@ def territory_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.territory_catalogue(read_territories(spark, data_dir))
 
 
-def territory_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.territory_search(read_territories(spark, data_dir))
+def territory_search(spark: SparkSession, data_dir: str, text: str = "saint sur") -> DataFrame:
+    """Territories whose code or name has every word of ``text`` at the start of a word."""
+    return catalogue.territory_search(read_territories(spark, data_dir), text)
 
 
-def default_territory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.default_territory(read_territories(spark, data_dir))
+def default_territory(spark: SparkSession, data_dir: str, zone_type: str = "Commune", saved: str | None = None) -> DataFrame:
+    """The territory that was saved, if the zone type has it, else its first by name."""
+    return catalogue.default_territory(read_territories(spark, data_dir), zone_type, saved)
 
 
 def territory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +194,7 @@ def _density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the density table and publish it as the new current version."""
-    root = store.output_root(spark, f"density-{_tag(data_dir)}")
+    root = store.output_root(spark, f"density-{_tag(spark, data_dir)}")
     path = store.write_version(_density(spark, data_dir), root)
     return spark.read.parquet(path)
 
@@ -212,7 +215,7 @@ def density_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     density = _density(spark, data_dir).checkpoint()
     table = geo.density_choropleth(density, read_boundaries(spark, data_dir))
-    tag = _tag(data_dir)
+    tag = _tag(spark, data_dir)
     written = spark.read.parquet(
         store.write_version(table, store.output_root(spark, f"density-map-table-{tag}"))
     )
@@ -251,7 +254,7 @@ def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def light_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one newline-delimited GeoJSON folder per layer; return the rows."""
     light = geo.light_boundaries(read_boundaries(spark, data_dir))
-    root = store.output_root(spark, f"light-boundaries-{_tag(data_dir)}")
+    root = store.output_root(spark, f"light-boundaries-{_tag(spark, data_dir)}")
     feats = light.select(
         "layer",
         F.concat(
@@ -273,7 +276,7 @@ def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered file into a clean cube, quarantining rows without a
     full key, and return the committed cube."""
     raw = _obs(spark, data_dir)
-    root = store.output_root(spark, f"cube-{_tag(data_dir)}")
+    root = store.output_root(spark, f"cube-{_tag(spark, data_dir)}")
     store.write_version(ingest.rejected_rows(raw), root + "-rejected")
     ingest.write_cube_batch(ingest.ingest_observations(raw), root)
     return ingest.read_cube(spark, root)
@@ -285,7 +288,7 @@ def merge_release(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01
     raw = _obs(spark, data_dir)
     c = utc_instant(cutoff)
     root = os.path.join(
-        store.output_root(spark, "merge"), f"{_tag(data_dir)}-{store.new_version_id()}"
+        store.output_root(spark, "merge"), f"{_tag(spark, data_dir)}-{store.new_version_id()}"
     )
     ingest.write_cube_batch(ingest.ingest_observations(raw.where(F.col("release_ts") < c)), root)
     ingest.merge_release(spark, root, raw.where(F.col("release_ts") >= c), release_id="release-1")
@@ -298,7 +301,7 @@ def cube_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ingest.quarantine_bad_values(_obs(spark, data_dir))
-    path = store.write_version(rows, store.output_root(spark, f"quarantine-{_tag(data_dir)}"))
+    path = store.write_version(rows, store.output_root(spark, f"quarantine-{_tag(spark, data_dir)}"))
     return spark.read.parquet(path)
 
 
@@ -318,13 +321,17 @@ def departement_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    run = f"{name}-{_tag(data_dir)}-{store.new_version_id()}"
+    """Folders of the stream's progress and results: the same for every run on a folder."""
+    run = f"{name}-{_tag(spark, data_dir)}"
     base = os.path.join(checkpoint_dir(spark), "streams", run)
     return os.path.join(base, "state"), store.output_root(spark, run)
 
 
 def stream_observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the folder's observation files into the cube until caught up."""
+    """Stream the folder's observation files into the cube until caught up.
+
+    A later run, also after a stop halfway, goes on with the files not yet ingested.
+    """
     checkpoint, cube_root = _stream_paths(spark, "stream-ingest", data_dir)
     stream = streams.observation_stream(spark, data_dir, "observations*.parquet", 1)
     q = streams.start_cube_ingest(stream, cube_root, checkpoint)
@@ -333,6 +340,7 @@ def stream_observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dirt of the folder's observation files until caught up; restarts go on."""
     checkpoint, out_root = _stream_paths(spark, "stream-quality", data_dir)
     stream = streams.observation_stream(spark, data_dir, "observations*.parquet", 1)
     q = streams.start_quality_counts(stream, out_root, checkpoint)
@@ -368,7 +376,7 @@ def _data(spark: SparkSession, data_dir: str, without_age: bool = False) -> mode
 
 
 def _tuning_root(spark: SparkSession, data_dir: str) -> str:
-    return store.output_root(spark, f"random-forest-tuning-{_tag(data_dir)}")
+    return store.output_root(spark, f"random-forest-tuning-{_tag(spark, data_dir)}")
 
 
 def _chosen_forest_settings(spark: SparkSession, data_dir: str) -> tuple[int, int] | None:
@@ -384,7 +392,7 @@ def _model_key(spark: SparkSession, data_dir: str) -> str:
     """Input folder plus a digest of the files the models learn from: a model
     saved for this folder is reused only while those files are unchanged."""
     inputs = [table_path(data_dir, "observations"), table_path(data_dir, "label_aliases")]
-    return f"{os.path.abspath(data_dir)}|{store.fingerprint(spark, inputs)}"
+    return f"{store.full_path(spark, data_dir)}|{store.fingerprint(spark, inputs)}"
 
 
 def _fit(spark, data_dir, data, kind, without_age=False):
@@ -397,7 +405,7 @@ def _scored(spark: SparkSession, data_dir: str, kind: str, without_age: bool = F
     fitted = _fit(spark, data_dir, data, kind, without_age)
     preds = model.predictions(fitted, data)
     suffix = "-without-age" if without_age else ""
-    root = store.output_root(spark, f"predictions-{kind}{suffix}-{_tag(data_dir)}")
+    root = store.output_root(spark, f"predictions-{kind}{suffix}-{_tag(spark, data_dir)}")
     return spark.read.parquet(store.write_version(preds, root))
 
 
@@ -413,10 +421,8 @@ def boosted_trees_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, "boosted_trees")
 
 
-def _all_predictions(spark, data_dir, data, without_age=False) -> dict[str, DataFrame]:
-    return {
-        k: model.predictions(_fit(spark, data_dir, data, k, without_age), data) for k in model.MODELS
-    }
+def _all_predictions(spark, data_dir, data, without_age=False, kinds=tuple(model.MODELS)) -> dict[str, DataFrame]:
+    return {k: model.predictions(_fit(spark, data_dir, data, k, without_age), data) for k in kinds}
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,7 +502,7 @@ def prediction_map(spark: SparkSession, data_dir: str, kind: str = "lasso") -> D
 
 def prediction_by_departement(spark: SparkSession, data_dir: str, kind: str = "lasso") -> DataFrame:
     data = _data(spark, data_dir)
-    avp = model.actual_vs_predicted(_all_predictions(spark, data_dir, data), data.targets)
+    avp = model.actual_vs_predicted(_all_predictions(spark, data_dir, data, kinds=[kind]), data.targets)
     return model.prediction_by_departement(avp, kind)
 
 
@@ -504,14 +510,21 @@ def prediction_by_departement(spark: SparkSession, data_dir: str, kind: str = "l
 
 
 def materialise_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every registered report for all territories and publish each as
-    its own committed table; return one row per report with its location and
-    row count."""
+    """Compute every registered report, the density table and both map tables for all
+    territories and publish each as its own committed table; return one row per
+    table with its location and row count."""
     raw = _obs(spark, data_dir)
-    tag = _tag(data_dir)
+    tag = _tag(spark, data_dir)
+    checkpoint_dir(spark)
+    density = geo.density_table(raw, read_communes(spark, data_dir)).checkpoint()
+    outlines = read_boundaries(spark, data_dir)
+    tables = {name: report(raw) for name, report in REPORT_JOBS.items()} | {
+        "density_table": density,
+        "density_choropleth": geo.density_choropleth(density, outlines),
+        "poverty_choropleth": geo.poverty_choropleth(raw, outlines),
+    }
     produced = []
-    for name in REPORT_JOBS:
-        df = REPORT_JOBS[name](raw)
+    for name, df in tables.items():
         path = store.write_version(df, store.output_root(spark, f"reports-{tag}/{name}"))
         produced.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(produced, "report string, path string, n_rows bigint")

@@ -91,14 +91,23 @@ def current_cells(raw: DataFrame) -> DataFrame:
     return latest_per_cell(parse_observations(raw).where(has_full_key(raw)))
 
 
+def _of_tables(raw: DataFrame, id_tabs: tuple[str, ...]) -> DataFrame:
+    """Rows of some source tables, or all. Applied before the per-cell choice, the filter
+    reaches the Parquet scan (and partition pruning when the cube is partitioned by table)."""
+    return raw.where(F.col("id_tab").isin(list(id_tabs))) if id_tabs else raw
+
+
 def cells_of(raw: DataFrame, *id_tabs: str) -> DataFrame:
-    """Current cells of some source tables.
+    """Current cells of some source tables, with all columns."""
+    return current_cells(_of_tables(raw, id_tabs))
+
+
+def values_of(raw: DataFrame, *id_tabs: str) -> DataFrame:
+    """Key and current ``obs_value`` of the cells of some source tables.
 
-    The table filter is applied before the per-cell choice, so it reaches the
-    Parquet scan (and partition pruning when the cube is partitioned by table).
+    The values are those of :func:`cells_of`; names, measure codes and delivered
+    texts are neither read nor shuffled.
     """
-    if len(id_tabs) == 1:
-        raw = raw.where(F.col("id_tab") == id_tabs[0])
-    elif id_tabs:
-        raw = raw.where(F.col("id_tab").isin(list(id_tabs)))
-    return current_cells(raw)
+    rows = _of_tables(raw, id_tabs)
+    latest = F.max(F.struct("release_ts", parse_value("obs_value").alias("obs_value"))).alias("latest")
+    return rows.where(has_full_key(rows)).groupBy(*CELL_KEY).agg(latest).select(*CELL_KEY, "latest.obs_value")

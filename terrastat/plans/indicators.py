@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import departement_of
-from terrastat.operators.cells import cells_of, parse_observations, has_full_key
+from terrastat.operators.cells import cells_of, has_full_key, parse_observations, values_of
 from terrastat.operators.classify import Classifier, category_column
 from terrastat.operators.shares import GROUP, guarded_share, shares_known
 from terrastat.plans.reports import (
@@ -54,7 +54,7 @@ def age_pyramid(raw: DataFrame, year: int = 2022, id_tab: str | None = None) ->
     src = raw.where(
         F.col("tab_measure_label").startswith("Population") & (F.col("time_period") == year)
     )
-    cells = cells_of(src, id_tab) if id_tab else cells_of(src)
+    cells = values_of(src, id_tab) if id_tab else values_of(src)
     c = cells.select(
         *GROUP,
         category_column(SEX_RULES).alias("sexe"),
@@ -117,7 +117,7 @@ def employment_by_group(raw: DataFrame) -> DataFrame:
     (with a job = occupied; without = total - occupied) and their share of
     the total.
     """
-    cells = cells_of(raw, "EMP_T3")
+    cells = values_of(raw, "EMP_T3")
     c = cells.select(
         *GROUP,
         category_column(EMPLOYMENT_GROUPS).alias("csp"),
@@ -162,7 +162,7 @@ BIRTHS_DEATHS = ["Nombre de naissances vivantes", "Nombre de décès"]
 def births_deaths_series(raw: DataFrame) -> DataFrame:
     """Yearly births and deaths, each year's share of the territory's total
     over all years and both series."""
-    cells = cells_of(raw.where(F.col("tab_measure_label").isin(BIRTHS_DEATHS)), "RFD_G1")
+    cells = values_of(raw.where(F.col("tab_measure_label").isin(BIRTHS_DEATHS)), "RFD_G1")
     per = cells.groupBy(*GROUP, "tab_measure_label").agg(
         F.coalesce(F.sum("obs_value"), F.lit(0.0)).alias("total_groupe")
     )
@@ -174,7 +174,7 @@ def births_deaths_series(raw: DataFrame) -> DataFrame:
 
 def table_series(raw: DataFrame, id_tab: str) -> DataFrame:
     """Every current cell of one table: label as delivered and its value."""
-    return cells_of(raw, id_tab).select(
+    return values_of(raw, id_tab).select(
         *GROUP, "tab_measure_label", F.col("obs_value").alias("value")
     )
 
@@ -191,7 +191,7 @@ def establishment_creation_series(raw: DataFrame) -> DataFrame:
 
 def creations_by_legal_form(raw: DataFrame) -> DataFrame:
     """Yearly new legal units by legal form; 'Ensemble' is kept beside its parts."""
-    cells = cells_of(raw, "DEN_G1")
+    cells = values_of(raw, "DEN_G1")
     return (
         cells.select(
             *GROUP,
@@ -234,7 +234,7 @@ def kpi_cards(raw: DataFrame) -> DataFrame:
     for spec in KPI_CELLS.values():
         cond = _cell_is(*spec)
         wanted = cond if wanted is None else wanted | cond
-    cells = cells_of(raw.where(wanted))
+    cells = values_of(raw.where(wanted))
     aggs = [
         F.max(F.when(_cell_is(*spec), F.col("obs_value"))).alias(name)
         for name, spec in KPI_CELLS.items()
@@ -252,7 +252,7 @@ def kpi_cards(raw: DataFrame) -> DataFrame:
 
 def indicator_growth(raw: DataFrame, y0: int = 2016, y1: int = 2022) -> DataFrame:
     """Growth of every indicator of every territory between two years."""
-    cells = cells_of(raw.where(F.col("time_period").isin([y0, y1])))
+    cells = values_of(raw.where(F.col("time_period").isin([y0, y1])))
     key = [*TERRITORY, "id_tab", "tab_measure_label"]
     tp = F.col("time_period")
     g = cells.groupBy(*key).agg(
@@ -274,9 +274,7 @@ def latest_value_per_territory(raw: DataFrame) -> DataFrame:
     value, so a single aggregation with map-side combining does both.
     """
     parsed = parse_observations(raw).where(has_full_key(raw))
-    w = F.max(
-        F.struct("time_period", "release_ts", "obs_value", "obs_raw", "geo_label", "tab_measure")
-    ).alias("w")
+    w = F.max(F.struct("time_period", "release_ts", "obs_value")).alias("w")
     return parsed.groupBy(*TERRITORY, "id_tab", "tab_measure_label").agg(w).select(
         *TERRITORY,
         "id_tab",
@@ -308,7 +306,7 @@ def population_rank(raw: DataFrame, year: int = 2022) -> DataFrame:
     src = raw.where(
         _cell_is("POP_T0", "Population", year) & (F.col("geo_object_label") == "Commune")
     )
-    c = cells_of(src).where(F.col("obs_value").isNotNull()).select(
+    c = values_of(src).where(F.col("obs_value").isNotNull()).select(
         "geo", departement_of("geo").alias("dep"), F.col("obs_value").alias("population")
     )
     by_dep = Window.partitionBy("dep")
@@ -335,7 +333,7 @@ def poverty_income_correlation(raw: DataFrame, year: int = 2023) -> DataFrame:
         & (F.col("geo_object_label") == "Commune")
         & F.col("tab_measure_label").isin([POVERTY_RATE, MEDIAN_INCOME])
     )
-    cells = cells_of(src)
+    cells = values_of(src)
     lab = F.col("tab_measure_label")
     per = cells.groupBy("geo").agg(
         F.max(F.when(lab == POVERTY_RATE, F.col("obs_value"))).alias("x"),
@@ -388,7 +386,7 @@ def indicator_wide(raw: DataFrame, id_tab: str = "POP_T0") -> DataFrame:
     not need its own distinct pass. See :func:`column_names` for labels that
     differ by case only.
     """
-    cells = cells_of(raw, id_tab)
+    cells = values_of(raw, id_tab)
     labels = [r[0] for r in cells.select("tab_measure_label").distinct().collect()]
     names = column_names(labels, GROUP)
     renamed = {label: name for label, name in names.items() if label != name}

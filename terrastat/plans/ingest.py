@@ -1,12 +1,13 @@
 """Clean cube: ingest, quarantine, merge of new releases, time travel, quality.
 
 The clean cube is stored partitioned by ``id_tab``. Each write is a committed
-batch folder (see :mod:`terrastat.sources.store`); for every source table the
-reader takes the latest committed batch that holds it. A full ingest writes
-one batch with every table; merging a release writes a batch with only the
-tables the release touches, so untouched tables are neither rewritten nor
-copied, readers never see half a write, and re-running a release with the
-same id is a no-op.
+batch folder (see :mod:`terrastat.sources.store`). A full ingest writes one
+batch with every table. Merging a release writes a batch with only the tables
+the release touches, which replaces them; appending one writes only its own
+rows, and readers choose the current row of each cell. Readers never see half a
+write, and re-running a release with the same id is a no-op. Appending suits
+many small deliveries; ``write_cube_batch(read_cube(spark, root), root)`` folds
+them into one batch.
 """
 
 from __future__ import annotations
@@ -60,52 +61,62 @@ def cube_layout(cube: DataFrame) -> DataFrame:
 
 #: Starts the version id of batches that hold only the tables of a release.
 MERGED = "merge-"
+#: Starts the version id of batches that add rows to the tables before them.
+APPENDED = "append-"
 
 
 def write_cube_batch(cube: DataFrame, root: str, batch_id: str | None = None) -> str:
     """Commit cube rows as one batch folder partitioned by ``id_tab``.
 
-    Without an id starting with ``MERGED`` the batch is the whole cube: tables that
-    it lacks are no longer part of it.
+    Without an id starting with ``MERGED`` or ``APPENDED`` the batch is the whole
+    cube: tables that it lacks are no longer part of it.
     """
     return store.write_version(
         cube_layout(cube.select(*CUBE_COLUMNS)), root, ["id_tab"], version_id=batch_id
     )
 
 
-def _table_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """id_tab -> folder of its latest committed batch, from the latest whole cube on."""
-    latest: dict[str, str] = {}
+def _table_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """id_tab -> its folders: the latest batch that replaced it, and those appended since."""
+    latest: dict[str, list[str]] = {}
     for version in store.committed_versions(spark, root):
-        if not version.partition("~")[2].startswith(MERGED):
+        batch = version.partition("~")[2]
+        if not batch.startswith((MERGED, APPENDED)):
             latest.clear()
         fs, p = store._fs(spark, os.path.join(root, version))
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("id_tab="):
-                latest[unquote(name[len("id_tab="):])] = os.path.join(root, version, name)
+                before = latest.get(table := unquote(name[len("id_tab="):]), [])
+                latest[table] = [*(before if batch.startswith(APPENDED) else []), os.path.join(root, version, name)]
     return latest
 
 
 def read_cube(spark: SparkSession, root: str, id_tabs: list[str] | None = None) -> DataFrame:
-    """The stored clean cube (optionally only some tables)."""
-    cols = CUBE_COLUMNS
+    """The stored clean cube (optionally only some tables).
+
+    All folders are read in one scan. Only tables with appended batches need their
+    current rows chosen.
+    """
     folders = _table_folders(spark, root)
-    wanted = sorted(folders) if id_tabs is None else [t for t in id_tabs if t in folders]
+    wanted = [folders[t] for t in (sorted(folders) if id_tabs is None else id_tabs) if t in folders]
     schema = T.StructType(
         [f for f in OBSERVATIONS.fields if f.name not in ("id_tab", "obs_value")]
         + [T.StructField("obs_raw", T.StringType()), T.StructField("obs_value", T.DoubleType())]
+        + [T.StructField("id_tab", T.StringType())]
     )
-    parts = [
-        spark.read.schema(schema).parquet(folders[t]).withColumn("id_tab", F.lit(t))
-        for t in wanted
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema.add("id_tab", T.StringType())).select(*cols)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*cols)
+
+    def scan(chosen: list[list[str]]) -> DataFrame:
+        if not chosen:
+            return spark.createDataFrame([], schema).select(*CUBE_COLUMNS)
+        reader = spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(path for paths in chosen for path in paths)).select(*CUBE_COLUMNS)
+
+    whole, layered = [f for f in wanted if len(f) == 1], [f for f in wanted if len(f) > 1]
+    if not layered:
+        return scan(whole)
+    current = latest_per_cell(scan(layered))
+    return scan(whole).unionByName(current) if whole else current
 
 
 def merge_release(spark: SparkSession, root: str, release_raw: DataFrame,
@@ -129,6 +140,15 @@ def merge_release(spark: SparkSession, root: str, release_raw: DataFrame,
     return write_cube_batch(merged, root, batch)
 
 
+def append_release(root: str, release_raw: DataFrame, release_id: str) -> str:
+    """Add a delivered release to the stored cube without reading or rewriting it.
+
+    The result is that of :func:`merge_release`; the current rows are chosen when the
+    cube is read. A second run of the same release does nothing.
+    """
+    return write_cube_batch(ingest_observations(release_raw), root, f"{APPENDED}{release_id}")
+
+
 def cube_as_of(raw: DataFrame, instant: str = "2023-01-01 00:00:00") -> DataFrame:
     """The clean cube as it stood at ``instant`` (UTC): rows released up to then."""
     return ingest_observations(raw.where(F.col("release_ts") <= utc_instant(instant)))

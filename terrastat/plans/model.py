@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import departement_of
-from terrastat.operators.cells import cells_of
+from terrastat.operators.cells import values_of
 from terrastat.operators.tree_contributions import with_contributions
 from terrastat.plans.catalogue import harmonise
 from terrastat.session import checkpoint_dir
@@ -60,7 +60,7 @@ SEED = 42
 def commune_cells(raw: DataFrame, aliases: DataFrame, years=(TRAIN_YEAR, SCORE_YEAR)) -> DataFrame:
     """Current commune cells of the model years with harmonised labels."""
     src = raw.where((F.col("geo_object_label") == "Commune") & F.col("time_period").isin(list(years)))
-    return harmonise(cells_of(src), aliases)
+    return harmonise(values_of(src), aliases)
 
 
 def feature_long(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def feature_matrix(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 def activity_gap_target(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Men's minus women's activity rate per commune and census year."""
     src = raw.where((F.col("geo_object_label") == "Commune") & (F.col("id_tab") == TARGET_TABLE))
-    cells = harmonise(cells_of(src), aliases)
+    cells = harmonise(values_of(src), aliases)
     lab = F.col("tab_measure_label")
     g = cells.where(lab.isin([ACT_MEN, ACT_WOMEN])).groupBy("geo", "time_period").agg(
         F.count(F.when(lab == ACT_MEN, F.lit(1))).alias("_nm"),

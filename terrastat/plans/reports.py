@@ -12,12 +12,12 @@ position of the category in that list.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrastat.operators.cells import cells_of, has_full_key
+from terrastat.operators.cells import has_full_key, values_of
 from terrastat.operators.classify import (
     Classifier,
     category_column,
@@ -356,7 +356,7 @@ def share_report(raw: DataFrame, report: ShareReport) -> DataFrame:
     """Run one registered report over delivered rows, for all territories."""
     pre = prefilter(report.classifier)
     src = raw if pre is None else raw.where(pre)
-    cells = cells_of(src, report.id_tab)
+    cells = values_of(src, report.id_tab)
     classified = classified_cells(cells, report)
     cats = report.classifier.categories
     out = shares_known(classified, cats) if cats is not None else shares_open(classified)
@@ -391,7 +391,7 @@ def tourism_page(raw: DataFrame) -> DataFrame:
     shuffle. Shares and ``ord`` are null for the lodging table, which has
     neither.
     """
-    cells = cells_of(raw, *[t for t, _ in TOURISM_TABLES])
+    cells = values_of(raw, *[t for t, _ in TOURISM_TABLES])
     category = None
     categories: list[str] = []
     for id_tab, name in TOURISM_TABLES:
@@ -452,17 +452,30 @@ UNMATCHED_REPORTS = [
 def registry_rules(spark: SparkSession) -> DataFrame:
     """All built-in report rules as one rules table (report, id_tab, priority, ...).
 
-    Reports whose category needs two axes (employment) register their group
-    axis; their status axis is checked separately where it matters.
+    The employment report, whose category needs two axes, registers its group axis
+    for labels that name an activity status.
     """
     rows: list[tuple] = []
     for r in REPORTS.values():
         rows += rules_rows(r.name, r.id_tab, r.classifier)
     rows += rules_rows("creations_by_legal_form", "DEN_G1", LEGAL_FORMS)
-    rows += rules_rows("employment_by_group", "EMP_T3", EMPLOYMENT_GROUPS)
+    rows += rules_rows("employment_by_group", "EMP_T3", replace(EMPLOYMENT_GROUPS, guard=("actif",)))
     return rules_table(spark, rows)
 
 
+def share_rules(spark: SparkSession) -> DataFrame:
+    """The built-in rules for categories that add up to their total.
+
+    Labels that repeat what others count get no category, which drops them: the
+    total beside the legal forms, and the employed, whom the active people of the same
+    group include.
+    """
+    total = (F.col("report") == "creations_by_legal_form") & F.col("category").eqNullSafe("Ensemble")
+    employed = ("employment_by_group", "EMP_T3", 0, "folded", [], list(EMPLOYMENT_STATUS.rules[0].needles), None, None)
+    rules = registry_rules(spark).withColumn("category", F.when(~total, F.col("category")))
+    return rules.unionByName(rules_table(spark, [employed]))
+
+
 def label_dictionary(raw: DataFrame) -> DataFrame:
     """Distinct (id_tab, label) with their row counts."""
     return raw.groupBy("id_tab", "tab_measure_label").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -542,7 +555,7 @@ def classify_by_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     and shares follow per report, territory, year and category.
     """
     src = _rows_of_tables(raw, rules.select("id_tab").distinct())
-    cells = cells_of(src)
+    cells = values_of(src)
     # Every row with a full key is the current row of its cell or a revision of
     # one, so the labels of the current cells are the distinct labels of those
     # rows: a map-side distinct, without a second per-cell choice.

@@ -1,26 +1,28 @@
 """Structured Streaming jobs over indicator files arriving in a folder.
 
 * :func:`start_cube_ingest` reads new files with the declared schema and
-  upserts each micro-batch into the stored cube (latest release per cell
-  wins, so a late row never replaces a newer version). The batch id of each
-  upsert is derived from the stream's epoch, which makes a replayed epoch
-  after a restart a no-op: progress lives in the checkpoint, results in
-  committed cube batches.
+  adds the current rows of each micro-batch to the stored cube (latest release
+  per cell wins, so a late row never replaces a newer version). A batch is named
+  by its stream, which the checkpoint folder identifies, and its epoch. That makes
+  a replayed epoch after a restart a no-op, and several streams can feed one cube:
+  progress lives in the checkpoint, results in committed cube batches.
 * :func:`start_quality_counts` keeps running counts of delivered, secret,
   missing and unparsable values per table and release day in the state
   store (no watermark: late rows still count; the state is one row per
   table and day). Each epoch writes the full current counts as a committed
-  version, again keyed by epoch.
+  version, again named by stream and epoch.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrastat.functions.values import utc_day, value_problem
-from terrastat.plans.ingest import merge_release
+from terrastat.plans.ingest import append_release
 from terrastat.sources import store
 from terrastat.sources.tables import OBSERVATIONS
 
@@ -34,12 +36,17 @@ def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
     return reader.parquet(folder)
 
 
+def _epoch_name(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    stream = hashlib.sha1(store.full_path(spark, checkpoint).encode()).hexdigest()[:12]
+    return f"{stream}-epoch-{epoch_id:012d}"
+
+
 def start_cube_ingest(stream: DataFrame, cube_root: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Upsert every micro-batch into the cube under ``cube_root``."""
+    """Add every micro-batch to the cube under ``cube_root``."""
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_release(batch.sparkSession, cube_root, batch, release_id=f"epoch-{epoch_id:012d}")
+        append_release(cube_root, batch, _epoch_name(batch.sparkSession, checkpoint, epoch_id))
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -62,7 +69,7 @@ def start_quality_counts(stream: DataFrame, out_root: str, checkpoint: str,
     """Maintain :func:`quality_counts` and publish them after every epoch."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        store.write_version(batch, out_root, version_id=f"epoch-{epoch_id:012d}")
+        store.write_version(batch, out_root, version_id=_epoch_name(batch.sparkSession, checkpoint, epoch_id))
 
     writer = (
         quality_counts(stream)

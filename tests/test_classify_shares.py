@@ -1,7 +1,10 @@
 """Classifiers, the rules-table form, and the share plans."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from terrastat import jobs
 from terrastat.operators.classify import (
     Classifier,
     category_column,
@@ -11,7 +14,7 @@ from terrastat.operators.classify import (
 )
 from terrastat.operators.shares import shares_known, shares_open
 from terrastat.plans import reports
-from terrastat.sources.tables import read_observations
+from terrastat.sources.tables import OBSERVATIONS, read_observations
 
 
 def test_first_match_priority(spark):
@@ -132,6 +135,34 @@ def test_rule_registry_job_matches_reports(spark, odd_dir):
             assert abs(a[k][0] - b[k][0]) < 1e-6 and abs(a[k][1] - b[k][1]) < 1e-6, (name, k)
 
 
+def test_rules_reports_count_nobody_twice(spark):
+    """Totals beside their parts, and the employed among the active, stay out; rows are made up."""
+    at = dt.datetime(2023, 1, 1)
+    labels = [
+        ("DEN_G1", "Nouvelles – Ensemble", "30"), ("DEN_G1", "Nouvelles – Entrepreneur individuel", "10"),
+        ("DEN_G1", "Nouvelles – Autres sociétés", "20"), ("EMP_T3", "Actifs x Ouvriers", "8"),
+        ("EMP_T3", "Actifs occupés x Ouvriers", "6"), ("EMP_T3", "Actifs x Employés", "2"), ("EMP_T3", "Emplois x Employés", "9"),
+    ]
+    raw = spark.createDataFrame([("01001", "A", "Commune", t, "POP", label, 2022, v, at) for t, label, v in labels], OBSERVATIONS)
+    out = reports.classify_by_rules(raw, reports.share_rules(spark)).collect()
+    assert {(r.report, r.category): (r.total_groupe, r.total) for r in out} == {
+        ("creations_by_legal_form", "Entrepreneur individuel"): (10.0, 30.0),
+        ("creations_by_legal_form", "Autres sociétés"): (20.0, 30.0),
+        ("employment_by_group", "Ouvriers"): (8.0, 10.0),
+        ("employment_by_group", "Employés"): (2.0, 10.0),
+    }
+
+
+def test_published_tables_equal_their_queries(spark, odd_dir):
+    raw = read_observations(spark, odd_dir)
+    published = {r.report: r for r in jobs.materialise_reports(spark, odd_dir).collect()}
+    assert {"density_table", "density_choropleth", "poverty_choropleth", *jobs.REPORT_JOBS} == set(published)
+    for name, report in {n: jobs.REPORT_JOBS[n] for n in ("hotels_by_stars", "employment_by_group", "kpi_cards")}.items():
+        stored, computed = spark.read.parquet(published[name].path), report(raw)
+        assert stored.exceptAll(computed).isEmpty() and computed.exceptAll(stored).isEmpty()
+        assert published[name].n_rows == computed.count()
+
+
 def test_table_filter_equals_semi_join(spark, odd_dir, monkeypatch):
     """The scan filter built from a rules table's ids keeps exactly the rows a
     semi join keeps, including when the ids hold a null."""

@@ -27,6 +27,16 @@ def test_newest_release_wins_whatever_its_name(spark, scratch_dir):
     assert stored(spark, root) == {("A:B", "x"): 10.0, ("A:B", "y"): 7.0, ("T", "x"): 5.0}
 
 
+def test_appended_releases_count_once_and_older_ones_lose(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "cube")
+    ingest.append_release(root, delivered(spark, ("T", "x", "5", 5), ("U", "x", "1", 1)), "a")
+    ingest.append_release(root, delivered(spark, ("T", "x", "3", 3), ("T", "y", "4", 3)), "b")
+    ingest.append_release(root, delivered(spark, ("T", "x", "99", 9)), "a")  # known already
+    assert stored(spark, root) == {("T", "x"): 5.0, ("T", "y"): 4.0, ("U", "x"): 1.0}
+    ingest.merge_release(spark, root, delivered(spark, ("T", "x", "6", 6)), "c")
+    assert stored(spark, root) == {("T", "x"): 6.0, ("T", "y"): 4.0, ("U", "x"): 1.0}
+
+
 def test_full_ingest_replaces_merges_and_drops_absent_tables(spark, scratch_dir):
     root = os.path.join(scratch_dir, "cube")
     ingest.write_cube_batch(ingest.ingest_observations(delivered(spark, ("T", "x", "1", 1), ("GONE", "x", "1", 1))), root)

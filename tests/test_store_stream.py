@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from terrastat import jobs
 from terrastat.functions.values import utc_instant
 from terrastat.plans import ingest
 from terrastat.sources import store
@@ -92,6 +93,31 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, odd_dir, scratch
     assert same(ingest.read_cube(spark, cube_root), expected)
 
 
+def test_stream_job_goes_on_where_it_stopped(spark, odd_dir, scratch_dir):
+    """Files that arrive between two runs are added once; a second stream may feed the same cube."""
+    parts, folder = os.path.join(scratch_dir, "parts"), os.path.join(scratch_dir, "incoming")
+    os.makedirs(parts)
+    os.makedirs(folder)
+    raw = _split_into_files(spark, odd_dir, parts)
+    arrive = lambda n, to: os.link(os.path.join(parts, f"observations-{n}.parquet"), os.path.join(to, f"observations-{n}.parquet"))
+    arrive(0, folder)
+    jobs.stream_observations_ingest(spark, folder)
+    jobs.stream_quality_counts(spark, folder)
+    arrive(1, folder)
+    arrive(2, folder)
+    assert same(jobs.stream_observations_ingest(spark, folder), ingest.ingest_observations(raw))
+    assert same(jobs.stream_quality_counts(spark, folder), streams.quality_counts(raw))
+
+    cube = os.path.join(scratch_dir, "shared-cube")
+    for n in range(3):
+        source = os.path.join(scratch_dir, f"source-{n}")
+        os.makedirs(source)
+        arrive(n, source)
+        stream = streams.observation_stream(spark, source, "observations-*.parquet")
+        streams.start_cube_ingest(stream, cube, os.path.join(scratch_dir, f"state-{n}")).awaitTermination()
+    assert same(ingest.read_cube(spark, cube), ingest.ingest_observations(raw))
+
+
 def test_stream_quality_counts_equal_batch(spark, odd_dir, scratch_dir):
     folder = os.path.join(scratch_dir, "incoming")
     os.makedirs(folder)
