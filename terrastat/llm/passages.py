@@ -78,7 +78,8 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, window: int = WINDOW
 def without_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE, window: int = WINDOW) -> DataFrame:
     """``docs`` without the lines that repeat an earlier passage, and with ``n_lines`` and ``n_removed``.
 
-    Earlier means a smaller ``doc_id``, or an earlier line of the same text. Every
+    Earlier means a smaller ``doc_id``, or an earlier line of the same text. Texts
+    without an id come after all others, in an order set by their hashes. Every
     run of whole lines with ``passage + window`` words or more that occurs again
     is deleted there; runs of fewer than ``passage`` words stay. Lines are compared
     without blanks around them; blank lines inside a deleted run go with it.
@@ -88,10 +89,11 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", passage: int
     are replaced.
     """
     mark, runs, whole = free_name(docs, "mark"), free_name(docs, "runs"), F.col(text).cast("string")
-    texts = docs.where(whole.isNotNull()).select(F.col("doc_id"), F.xxhash64(whole).alias("mark"), _lines(whole).alias("lines"))
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"))  # no id sorts last and joins itself
+    texts = docs.where(whole.isNotNull()).select(place.alias("doc_id"), F.xxhash64(whole).alias("mark"), _lines(whole).alias("lines"))
     texts = kept(texts.dropDuplicates(["doc_id", "mark"]))
     found = small_side(kept(repeated_runs(texts, passage, window)))
-    found = found.select(F.col("doc_id").alias(free_name(docs, "found_id")), F.col("mark").alias(mark), F.col("runs").alias(runs))
+    found = found.select(F.col("doc_id.id").alias(free_name(docs, "found_id")), F.col("mark").alias(mark), F.col("runs").alias(runs))
     same = docs["doc_id"].eqNullSafe(found[found.columns[0]]) & (F.xxhash64(whole) == found[mark])
     out = docs.join(found, same, "left")
     lines = F.split(whole, "\n", -1)

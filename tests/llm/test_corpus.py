@@ -295,6 +295,13 @@ def test_later_passages_go(spark):
     assert left == [texts[0], "x\nother", "short\nend", f"{c}\nz", None, "", "q\n", texts[7], texts[8]]
 
 
+def test_texts_without_id_come_last(spark):
+    shared, other = ("\n".join(" ".join(words(10 * k + i, 30)) for i in range(2)) for k in range(2))
+    rows = [(None, f"{shared}\nnone"), (2, f"{shared}\ntwo"), (1, f"{shared}\none"), (None, f"{other}\na"), (None, f"{other}\nb")]
+    left = {r.text for r in without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left in ({f"{shared}\none", "two", "none", f"{other}\na", "b"}, {f"{shared}\none", "two", "none", "a", f"{other}\nb"})
+
+
 def test_runs_of_fifty_words_never_stay_twice(spark):
     rng = random.Random(4)
     lines = [" ".join(words(1000 + i, rng.randrange(1, 40))) for i in range(60)]
