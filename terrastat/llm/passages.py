@@ -16,6 +16,7 @@ from terrastat.llm.tables import free_name, kept, small_side
 
 PASSAGE = 25
 WINDOW = 25
+BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -24,7 +25,7 @@ def _lines(text: Column) -> Column:
     each = F.transform(
         F.split(text, "\n", -1),
         lambda line, i: F.struct(
-            F.xxhash64(F.trim(line)).alias("code"), F.regexp_count(line, F.lit(WORD)).alias("words"), i.alias("place")
+            F.xxhash64(F.trim(line, F.lit(BLANKS))).alias("code"), F.regexp_count(line, F.lit(WORD)).alias("words"), i.alias("place")
         ),
     )
     return F.filter(each, lambda line: line["words"] > 0)

@@ -302,6 +302,13 @@ def test_texts_without_id_come_last(spark):
     assert left in ({f"{shared}\none", "two", "none", f"{other}\na", "b"}, {f"{shared}\none", "two", "none", "a", f"{other}\nb"})
 
 
+def test_passages_match_whatever_blanks_surround_their_lines(spark):
+    lines = [" ".join(words(i, 30)) for i in range(2)]
+    texts = ["\n".join([*lines, "end"]), "\r\n".join(["own", *lines, "other"]), "\n".join(f"\t\x0b{line} \x0c" for line in lines) + "\nlast"]
+    left = [r.text for r in without_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], "own\r\nother", "last"]
+
+
 def test_runs_of_fifty_words_never_stay_twice(spark):
     rng = random.Random(4)
     lines = [" ".join(words(1000 + i, rng.randrange(1, 40))) for i in range(60)]
