@@ -4,7 +4,9 @@ From each line on, the lines that hold ``PASSAGE`` words have one hash. In every
 window of ``WINDOW`` words the smallest of them is selected as a fingerprint, so two
 texts that share whole lines of ``PASSAGE + WINDOW`` words in a row share a
 fingerprint. It is joined with its first occurrence, the match is extended line by
-line both ways, and the later run goes. Everything is DataFrame functions.
+line both ways, and the later run goes. Around the ends of a match, texts are also
+compared with the other later occurrences, which may share more with them than the
+first one does. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -52,6 +54,24 @@ def _equal_ahead(a: Column, b: Column) -> Column:
     return F.when(F.size(same) == 0, 0).otherwise(F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same)))
 
 
+def _branches(passage: int, window: int) -> Column:
+    """Runs from line ``at`` to the lines just outside its match, as ``branch`` (a hash) and ``place``.
+
+    Lines further away than a run of ``passage + window`` words can reach are left
+    out: they have fingerprints of their own.
+    """
+    at, none = F.col("at"), F.array().cast("array<int>")
+    lines = lambda start, end: F.when(start <= end, F.sequence(start, end)).otherwise(none)
+    words = lambda start, end: F.aggregate(F.slice("words", start + 1, end - start), F.lit(0).cast("long"), lambda a, b: a + b)
+    before = lines(F.greatest(at - window, F.lit(0)), at - F.col("behind") - 1)
+    before = F.filter(before, lambda i: words(i, at) < window)
+    after = lines(at + F.col("ahead"), F.least(at + passage + window, F.size("codes") - 1))
+    after = F.filter(after, lambda i: words(at + 1, i) < passage + window)
+    run = lambda i: F.slice("codes", F.least(i, at) + 1, F.abs(i - at) + 1)
+    return F.transform(F.concat(before, after), lambda i: F.struct(
+        F.xxhash64("from_id", "from_mark", at - F.col("shift"), i - at, run(i)).alias("branch"), F.get("places", i).alias("place")))
+
+
 def repeated_runs(texts: DataFrame, passage: int = PASSAGE, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``mark`` and ``runs``, the first and last places of lines that repeat an earlier run."""
     prints = kept(fingerprints(texts, passage, window))
@@ -61,19 +81,27 @@ def repeated_runs(texts: DataFrame, passage: int = PASSAGE, window: int = WINDOW
     pairs = later.groupBy("doc_id", "mark", F.col("first.doc_id").alias("from_id"), F.col("first.mark").alias("from_mark"),
                           (F.col("number") - F.col("first.number")).alias("shift")).agg(F.collect_set("number").alias("numbers"))
     codes = F.transform("lines", lambda line: line["code"])
-    own = texts.select("doc_id", "mark", codes.alias("codes"), F.transform("lines", lambda line: line["place"]).alias("places"))
+    own = texts.select("doc_id", "mark", codes.alias("codes"), F.transform("lines", lambda line: line["place"]).alias("places"),
+                       F.transform("lines", lambda line: line["words"].cast("long")).alias("words"))
     source = texts.select(F.col("doc_id").alias("from_id"), F.col("mark").alias("from_mark"), codes.alias("from_codes"))
-    matched = pairs.join(own, ["doc_id", "mark"]).join(source, ["from_id", "from_mark"]).withColumn("number", F.explode("numbers"))
+    matched = pairs.join(own, ["doc_id", "mark"]).join(source, ["from_id", "from_mark"]).withColumn("at", F.explode("numbers"))
 
-    at, origin = F.col("number"), F.col("number") - F.col("shift")
+    at, origin = F.col("at"), F.col("at") - F.col("shift")
     rest = lambda codes, start: F.slice(codes, start + 1, F.size(codes))
     back = lambda codes, end: F.reverse(F.slice(codes, F.lit(1), end))
-    ahead = _equal_ahead(rest(F.col("codes"), at), rest(F.col("from_codes"), origin))
-    behind = _equal_ahead(back(F.col("codes"), at), back(F.col("from_codes"), origin))
-    run = F.struct(
-        F.get("places", (at - behind).cast("int")).alias("first"), F.get("places", (at + ahead - 1).cast("int")).alias("last")
-    )
-    return matched.where(ahead > 0).groupBy("doc_id", "mark").agg(F.collect_set(run).alias("runs"))
+    matched = matched.withColumns({"ahead": _equal_ahead(rest(F.col("codes"), at), rest(F.col("from_codes"), origin)),
+                                   "behind": _equal_ahead(back(F.col("codes"), at), back(F.col("from_codes"), origin))})
+    span = lambda first, last: F.struct(first.alias("first"), last.alias("last"))
+    run = span(F.get("places", at - F.col("behind")), F.get("places", at + F.col("ahead") - 1))
+    matched = kept(matched.where("ahead > 0").select(
+        "doc_id", "mark", F.col("at").alias("number"), F.get("places", at).alias("start"), run.alias("run"), _branches(passage, window).alias("branches")))
+
+    # Where a text leaves the first occurrence, it may still go on like another one.
+    left = matched.select("doc_id", "mark", "number", "start", F.inline("branches"))
+    held = left.groupBy("branch").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    again = left.join(small_side(kept(held.select("branch", "first"))), "branch").where(where > F.col("first"))
+    more = again.select("doc_id", "mark", span(F.least("start", "place"), F.greatest("start", "place")).alias("run"))
+    return matched.select("doc_id", "mark", "run").union(more).groupBy("doc_id", "mark").agg(F.collect_set("run").alias("runs"))
 
 
 def without_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE, window: int = WINDOW) -> DataFrame:

@@ -326,6 +326,24 @@ def test_runs_of_fifty_words_never_stay_twice(spark):
     assert {line for t in texts for line in t.split("\n")} == {line for r in left[: len(texts)] for line in r.text.split("\n")}
 
 
+def test_every_line_of_a_repeated_run_goes(spark):
+    rng = random.Random(9)
+    lines = [" ".join(words(2000 + i, rng.choice([3, 12, 20, 30]))) for i in range(12)]
+    texts = [[lines[(i * step) % 12] for i in range(start, start + rng.randrange(1, 6))] for start in range(12) for step in (1, 1, 1, 5, 5, 7)]
+    rng.shuffle(texts)
+    left = without_repeated_passages(table(spark, ["\n".join(t) for t in texts])).orderBy("doc_id").collect()
+    seen = {25: set(), 50: set()}
+    for own, got in zip(texts, left):
+        gone = {}
+        for least, runs in seen.items():
+            long = [(i, j) for i in range(len(own)) for j in range(i + 1, len(own) + 1) if len(" ".join(own[i:j]).split()) >= least]
+            gone[least] = {k for i, j in long if tuple(own[i:j]) in runs for k in range(i, j)}
+            runs |= {tuple(own[i:j]) for i, j in long}
+        stay = set(got.text.split("\n"))
+        assert not {own[k] for k in gone[50]} & stay
+        assert {line for k, line in enumerate(own) if k not in gone[25]} <= stay
+
+
 def test_url_lists_as_they_were(spark):
     entries = spark.createDataFrame(
         [("bad.example", "block", "2023-02-01"), ("bad.example", "withdraw", "2023-03-01"), ("bad.example", "block", "2023-05-01"),
