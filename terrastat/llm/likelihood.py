@@ -29,7 +29,7 @@ TURNS = 2
 SMOOTHING = 0.1
 #: Texts whose words are held at once.
 TEXTS = 500
-SUMS = ("n_known", "base_score", "score")
+SUMS = ("n_known", "base_score", "score", "lattice_score")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -78,21 +78,21 @@ def _learned(lattice: Lattice, lexicon: DataFrame) -> Lattice:
 
 
 def _scored(lexicon: DataFrame, lattice: Lattice, totals: dict) -> DataFrame:
-    """The lexicon with the log10 probability of each word among words."""
+    """The lexicon with the log10 probability of each word among words, and by its pieces alone."""
     words, distinct, once, twice = (totals[k] or 0 for k in ("words", "distinct", "once", "twice"))
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
     held = lexicon.sparkSession.sparkContext.broadcast(lattice)
 
     def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            logs = held.value.log_likelihoods(frame["word"].tolist())
+            logs = pieces = held.value.log_likelihoods(frame["word"].tolist())
             if words:
                 own = np.maximum(frame["times"].to_numpy() - discount, 0) / words
                 with np.errstate(divide="ignore"):
                     logs = np.logaddexp(np.log(own), np.log(discount * distinct / words) + logs)
-            yield frame.assign(score=logs / np.log(10))
+            yield frame.assign(score=logs / np.log(10), lattice_score=pieces / np.log(10))
 
-    return lexicon.mapInPandas(score, "word binary, times long, score double")
+    return lexicon.mapInPandas(score, "word binary, times long, score double, lattice_score double")
 
 
 def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -102,7 +102,9 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     counts as false). ``vocabulary`` is a sentencepiece model file, read on the
     driver only. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (words by
-    their smoothed training count) and ``score``.
+    their smoothed training count), ``score``, and ``lattice_score``: the probability
+    of the words by their pieces alone, over all segmentations of the text and
+    without its end.
 
     A null text is as an empty one: only its end is scored. Repeated rows are
     scored each. Without training documents all words rely on their pieces.
@@ -124,11 +126,11 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     base = F.log10((F.col("times") + SMOOTHING) / (size or 1))
     lexicon = lexicon.select(
         "word", "times", (F.col("times") > 0).cast("long").alias("n_known"), base.alias("base_score"),
-        (F.col("score") + float(np.log10(1 - ending))).alias("score"),
+        (F.col("score") + float(np.log10(1 - ending))).alias("score"), "lattice_score",
     )
     often = F.col("times") > tokens / KNOWN_WORDS  # holds for at most KNOWN_WORDS
     table = [tuple(r) for r in lexicon.where(often).select("word", *SUMS).collect()]
-    end = (int(texts > 0), float(np.log10((texts + SMOOTHING) / (size or 1))), float(np.log10(ending)))
+    end = (int(texts > 0), float(np.log10((texts + SMOOTHING) / (size or 1))), float(np.log10(ending)), 0.0)
     tallied = _tallied(docs.withColumn("row", F.monotonically_increasing_id()), table, end)
     rest = lexicon.where(~often).select("word", *(F.col(c).alias(f"{c}_each") for c in SUMS))
     joined = tallied.join(rest, "word", "left")
@@ -136,7 +138,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     out = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), *both
     )
-    return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "lattice_score")
 
 
 def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
@@ -145,7 +147,7 @@ def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
     The first has a key that is no word, so that the join spreads these rows.
     """
     index = {bytes(row[0]): i for i, row in enumerate(table)}
-    held = docs.sparkSession.sparkContext.broadcast((index, np.array([r[1:] for r in table] or [(0, 0, 0)], float)))
+    held = docs.sparkSession.sparkContext.broadcast((index, np.array([r[1:] for r in table] or [(0,) * len(SUMS)], float)))
 
     def tally(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, values = held.value
@@ -154,10 +156,10 @@ def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
             for row, text in zip(frame["row"], frame["text"]):
                 words = words_of(text)
                 at = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
-                known, base, score = values[at[at >= 0]].sum(axis=0) + end
-                heads.append((row, b" %d" % row, 0, len(words) + 1, int(known), base, score))
+                known, *scores = values[at[at >= 0]].sum(axis=0) + end
+                heads.append((row, b" %d" % row, 0, len(words) + 1, int(known), *scores))
                 others = Counter(words[i] for i in np.flatnonzero(at < 0))
-                rest.extend((row, word, times, 0, 0, 0.0, 0.0) for word, times in others.items())
+                rest.extend((row, word, times, 0, 0, 0.0, 0.0, 0.0) for word, times in others.items())
             names = ["row", "word", "times", "n_tokens", *SUMS]
             yield pd.DataFrame(heads, columns=names).assign(doc_id=frame["doc_id"].to_numpy(), held_out=frame["held_out"].to_numpy())
             if rest:
@@ -166,5 +168,5 @@ def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(
         tally, "row long, word binary, times long, n_tokens long, n_known long, base_score double, score double, "
-        f"doc_id {kind}, held_out boolean"
+        f"lattice_score double, doc_id {kind}, held_out boolean"
     )

@@ -15,8 +15,8 @@ from terrastat.llm import jobs
 from terrastat.llm.bpe import token_count
 from terrastat.llm.components import components
 from terrastat.llm.contamination import find_passages, without_passages
-from terrastat.llm.lattice import Lattice
-from terrastat.llm.likelihood import score_documents
+from terrastat.llm.lattice import Lattice, load_pieces
+from terrastat.llm.likelihood import SMOOTHING, TURNS, score_documents
 from terrastat.llm.mixture import copies, mixed, source_targets
 from terrastat.llm.neardup import near_duplicates, without_near_duplicates
 from terrastat.llm.passages import without_repeated_passages
@@ -123,12 +123,16 @@ def test_document_scores(spark, docs):
     total, kinds = sum(counts.values()) + ends, len(counts) + 1
     base = lambda c: math.log10((c + 0.1) / (total + 0.1 * (kinds + 1)))
     scored = {r.doc_id: r for r in score_documents(marked, vocabulary).collect()}
+    lattice = Lattice(load_pieces(vocabulary))
+    for _ in range(TURNS):
+        lattice = Lattice(lattice.pieces, lattice.usage([w for w in counts if counts[w]]) + SMOOTHING)
     for r in rows:
         own, got = split(r.text), scored[r.doc_id]
         assert (got.held_out, got.n_tokens, got.train_tokens) == (r.held_out, len(own) + 1, total)
         assert got.n_known == sum(counts[w] > 0 for w in own) + 1
         assert math.isclose(got.base_score, sum(base(counts[w]) for w in own) + base(ends), rel_tol=1e-9)
         assert -math.inf < got.score < 0
+        assert math.isclose(got.lattice_score, lattice.log_likelihoods(own).sum() / math.log(10), rel_tol=1e-6)
     assert score_documents(marked.where("false"), vocabulary).count() == 0
     assert all(r.score < 0 for r in score_documents(marked.where("held_out"), vocabulary).collect())  # nothing to learn from
 
