@@ -12,8 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrastat.llm.audit import filter_interactions, repeats_earlier
 from terrastat.llm.bpe import token_count
 from terrastat.llm.contamination import find_passages
+from terrastat.llm.infilling import restored, with_infilling
 from terrastat.llm.likelihood import score_documents
 from terrastat.llm.mixture import copies, preference, word_count
 from terrastat.llm.neardup import near_duplicates
@@ -108,3 +110,37 @@ def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that repeat earlier ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_passages(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    docs = with_infilling(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    form, output = F.col("infilling.form"), F.col("infilling.output")
+    return docs.select(
+        "doc_id", F.col("infilling.n_units").alias("n"), form.alias("form"), "infilling.prefix_chars", "infilling.middle_chars",
+        F.sha2(output.cast("binary"), 256).alias("output_sha256"), F.sha2(restored(form, output).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and together, in every order.
+
+    A: under 200 words. B: under half of the words distinct. C: over 2 % capitals A-Z.
+    D: holds one of #$%&*|. E: the same text as a document with a smaller id. Labels of
+    good and toxic documents show what the removal costs and gains.
+    """
+    text, n_words = F.coalesce("text", F.lit("")), F.col("n_words")
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text", words.alias("words"))
+    docs = repeats_earlier(docs.select(
+        "doc_id", "source", "text", F.size("words").alias("n_words"), F.size(F.array_distinct("words")).alias("n_distinct"),
+        F.length(text).alias("length"), F.length(F.regexp_replace(text, "[^A-Z]+", "")).alias("n_capitals"), text.rlike(r"[#$%&*|]").alias("has_symbol"),
+    )).drop("text")
+    marks = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost")
+    )
+    filters = {
+        "A": n_words < 200, "B": 100 * F.col("n_distinct") < 50 * n_words, "C": 100 * F.col("n_capitals") > 2 * F.col("length"),
+        "D": F.col("has_symbol"), "E": F.col("repeated"),
+    }
+    return filter_interactions(docs.join(marks, "doc_id", "left"), filters, "source", ["good_lost", "toxic_lost"])
