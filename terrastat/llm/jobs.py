@@ -19,6 +19,7 @@ from terrastat.llm.infilling import restored, with_infilling
 from terrastat.llm.likelihood import score_documents
 from terrastat.llm.mixture import copies, preference, word_count
 from terrastat.llm.neardup import near_duplicates
+from terrastat.llm.overlap import overlapping
 from terrastat.llm.passages import without_repeated_passages
 from terrastat.llm.privacy import with_personal_data
 from terrastat.llm.quality import learned, with_quality
@@ -144,3 +145,8 @@ def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "D": F.col("has_symbol"), "E": F.col("repeated"),
     }
     return filter_interactions(docs.join(marks, "doc_id", "left"), filters, "source", ["good_lost", "toxic_lost"])
+
+
+def phrase_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by shared 4-word phrases at a similarity of 85 %."""
+    return overlapping(_table(spark, data_dir, "documents"), words=4, percent=85)
