@@ -32,6 +32,8 @@ from terrastat.llm.tables import kept, runs_of, small_side
 PARTS, SPARE = 2, 1
 #: Bytes of outlines of one signature that a task compares with each other, about.
 BLOCK = 2**22
+#: Rows up to which a single column of numbers, eight bytes a row, is sent to every executor.
+NUMBERS = 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -118,7 +120,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(verdicts, dtype=bool)
 
     named = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").where(similar("of_a", "of_b")).select("a", "b")
+    return small_side(kept(pairs)).join(named("a"), "a").join(named("b"), "b").where(similar("of_a", "of_b")).select("a", "b")
 
 
 def _still_apart(members: DataFrame) -> DataFrame:
@@ -195,8 +197,8 @@ def overlapping(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame
     texts = kept(signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
 
     posted = signed.join(small_side(texts), ["digest", "doc_id"], "left_semi").select(F.explode("signatures").alias("signature"), "doc_id")
-    shared = posted.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    members = kept(posted.join(small_side(kept(shared.where("first < last").drop("last"))), "signature"))
+    shared = kept(posted.groupBy("signature").count().where("count > 1").select("signature"))
+    members = kept(posted.join(small_side(shared, NUMBERS), "signature"))
 
     @F.pandas_udf("binary")
     def phrases(texts: pd.Series) -> pd.Series:
@@ -204,7 +206,8 @@ def overlapping(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame
 
     wanted = small_side(kept(members.select("doc_id").distinct()))
     sets = kept(docs.join(wanted, "doc_id", "left_semi").select("doc_id", phrases("text").alias("shingles")))
-    pairs = members.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    first = small_side(kept(members.groupBy("signature").agg(F.min("doc_id").alias("a"))))
+    pairs = members.join(first, "signature").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     links = kept(_confirmed(pairs, sets, percent))
 
     found = components(links).withColumnRenamed("node", "doc_id")
