@@ -35,6 +35,8 @@ BLOCK = 2**22
 #: Rows up to which a single column of numbers, eight bytes a row, is sent to every executor.
 NUMBERS = 4_000_000
 
+#: The last bits of a signature hold the number of its band, which is below this.
+_BANDS = 2**12
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -54,23 +56,26 @@ class Bands:
         return band, band + 1
 
     def signatures(self, codes: np.ndarray) -> np.ndarray:
-        """Signatures of a set; the last byte is that of the band's number."""
+        """Signatures of a set; their last bits are the band's number."""
         found = [np.zeros(0, np.uint64)]
         for band in self.numbers(len(codes)):
             differences = int(2 * self.ends[band] * (100 - self.percent) // (100 + self.percent))
             if differences:
                 marks = _subsets(codes, differences) * _MIX
-                found.append((marks ^ (marks >> np.uint64(32))) & ~np.uint64(255) | np.uint64(band % 256))
+                found.append((marks ^ (marks >> np.uint64(32))) & ~np.uint64(_BANDS - 1) | np.uint64(band))
         return np.concatenate(found).view(np.int64)
 
     def outlines(self, codes: np.ndarray) -> list[tuple[int, bytes]]:
-        """For both bands, the last byte of the number and how many phrases fall in each of some bins.
+        """For both bands, the number and a bit for each of some bins: whether an odd number of phrases falls in it.
 
-        Over all bins, two outlines never differ by more than the sets do.
+        Two outlines never differ in more bits than the sets do in phrases.
         """
-        widths = [(band, max(1, int(self.ends[band]) // 2)) for band in self.numbers(len(codes))]
-        counts = [(band, np.bincount((codes % np.uint64(width)).astype(np.int64), minlength=width)) for band, width in widths]
-        return [(band % 256, np.minimum(count, 255).astype(np.uint8).tobytes()) for band, count in counts]
+        found = []
+        for band in self.numbers(len(codes)):
+            width = 2 * int(self.ends[band])
+            held = np.bincount((codes % np.uint64(width)).astype(np.int64), minlength=width)
+            found.append((band, np.packbits(held.astype(np.uint8) & 1).tobytes()))
+        return found
 
 
 def _subsets(codes: np.ndarray, differences: int) -> np.ndarray:
@@ -101,16 +106,45 @@ def _with_signatures(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
             rows = []
             for text in frame["text"]:
                 codes = shingle_codes(text, words)
-                rows.append((len(codes), xxhash.xxh3_128_digest(codes), bands.signatures(codes)) if len(codes) else (0, None, None))
-            signed = pd.DataFrame(rows, columns=["n_shingles", "digest", "signatures"], index=frame.index)
+                if len(codes):
+                    outlines = [{"band": band, "outline": outline} for band, outline in bands.outlines(codes)]
+                    rows.append((len(codes), xxhash.xxh3_128_digest(codes), bands.signatures(codes), outlines))
+                else:
+                    rows.append((0, None, None, None))
+            signed = pd.DataFrame(rows, columns=["n_shingles", "digest", "signatures", "outlines"], index=frame.index)
             yield pd.concat([frame[["doc_id"]], signed], axis=1)
 
-    return docs.mapInPandas(sign, "doc_id long, n_shingles long, digest binary, signatures array<long>")
+    outlines = "array<struct<band: int, outline: binary>>"
+    return docs.mapInPandas(sign, f"doc_id long, n_shingles long, digest binary, signatures array<long>, outlines {outlines}")
+
+
+def _apart(outlines: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits outlines, a row each, differ from another or from the same row of others."""
+    return np.bitwise_count(outlines ^ other).sum(axis=-1, dtype=np.int64)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _perhaps(pairs: DataFrame, outlined: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that their outlines in a band don't prove dissimilar."""
+
+    @F.pandas_udf("boolean")
+    def near(sizes: pd.Series, first: pd.Series, second: pd.Series) -> pd.Series:
+        apart = [_apart(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) for a, b in zip(first, second)]
+        return (100 + percent) * pd.Series(apart, dtype="int64") <= (100 - percent) * sizes
+
+    def named(end: str) -> DataFrame:
+        return outlined.select("band", F.col("doc_id").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("outline").alias(f"of_{end}"))
+
+    joined = pairs.join(named("a"), ["band", "a"]).join(named("b"), ["band", "b"])
+    return joined.where(near(F.col("size_a") + F.col("size_b"), "of_a", "of_b")).select("a", "b").distinct()
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are similar by their full sets."""
 
+    @F.pandas_udf("binary")
+    def phrases(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_codes(t, words).tobytes() for t in texts], dtype=object)
+
     @F.pandas_udf("boolean")
     def similar(first: pd.Series, second: pd.Series) -> pd.Series:
         verdicts = []
@@ -119,8 +153,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             verdicts.append(100 * common >= percent * ((len(a) + len(b)) // 8 - common))
         return pd.Series(verdicts, dtype=bool)
 
+    pairs = kept(pairs)
+    wanted = kept(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = kept(docs.join(small_side(wanted), "doc_id", "left_semi").select("doc_id", phrases("text").alias("shingles")))
     named = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}"))
-    return small_side(kept(pairs)).join(named("a"), "a").join(named("b"), "b").where(similar("of_a", "of_b")).select("a", "b")
+    return kept(small_side(pairs).join(named("a"), "a").join(named("b"), "b").where(similar("of_a", "of_b")).select("a", "b"))
 
 
 def _still_apart(members: DataFrame) -> DataFrame:
@@ -129,21 +166,22 @@ def _still_apart(members: DataFrame) -> DataFrame:
     Only texts outside the largest component of a signature need to meet all others, so
     only they are copied, to each of its blocks.
     """
-    sizes = members.groupBy("signature", "component", "width").agg(F.count(F.lit(1)).alias("size"))
-    largest = F.max(F.struct("size", "component")).alias("largest")
-    open_ = sizes.groupBy("signature", "width").agg(largest, F.sum("size").alias("size"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    blocks = lambda rows: F.ceil(rows * F.col("width") / BLOCK).cast("int")
+    sizes = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("size"), F.max("n_shingles").alias("longest"))
+    sizes = sizes.groupBy("signature").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"), F.max("longest").alias("longest"), F.count(F.lit(1)).alias("parts")
+    )
+    blocks = lambda rows: F.ceil(rows * F.col("longest") / 4 / BLOCK).cast("int")
     inner = F.when(blocks(F.col("size")) > 1, blocks(F.col("largest.size"))).otherwise(0)
-    open_ = kept(open_.select(
-        "signature", F.col("largest.component").alias("main"), inner.alias("inner"), blocks(F.col("size") - F.when(inner > 0, F.col("largest.size")).otherwise(0)).alias("outer"),
-    ))
-    members = members.join(small_side(open_), "signature")
-    is_inner = (F.col("component") == F.col("main")) & (F.col("inner") > 0)
-    spread = F.xxhash64("doc_id")
+    split = sizes.where("parts > 1").withColumn("inner", inner)
+    others = F.col("size") - F.when(F.col("inner") > 0, F.col("largest.size")).otherwise(0)
+    split = kept(split.select("signature", F.col("largest.component").alias("main"), "inner", blocks(others).alias("outer")))
+
+    members = members.join(small_side(split), "signature")
+    is_inner, spread = (F.col("component") == F.col("main")) & (F.col("inner") > 0), F.xxhash64("doc_id")
     own = F.when(is_inner, F.pmod(spread, F.greatest("inner", F.lit(1)))).otherwise(F.col("inner") + F.pmod(spread, "outer")).cast("int")
-    others = F.sequence(F.when(is_inner, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
-    members = members.select("signature", "doc_id", "component", own.alias("block"), F.explode(others).alias("other"))
-    return members.select("signature", "doc_id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    met = F.sequence(F.when(is_inner, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    members = members.select("signature", "band", "doc_id", "n_shingles", "component", own.alias("block"), F.explode(met).alias("other"))
+    return members.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).drop("other")
 
 
 def _undecided(members: DataFrame, percent: int) -> DataFrame:
@@ -155,11 +193,10 @@ def _undecided(members: DataFrame, percent: int) -> DataFrame:
             component, block, size = run["component"], run["block"], run["n_shingles"]
             if (component == component[0]).all():
                 continue
-            outlines, within = np.stack([np.frombuffer(o, np.uint8) for o in run["outline"]]).astype(np.int16), run["low"][0] == run["high"][0]
+            outlines, within = np.stack([np.frombuffer(o, np.uint8) for o in run["outline"]]), run["low"][0] == run["high"][0]
             for i in range(len(component) - 1):
                 other = np.flatnonzero((component[i + 1 :] != component[i]) & (within | (block[i + 1 :] != block[i]))) + i + 1
-                apart = np.abs(outlines[other] - outlines[i]).sum(axis=1, dtype=np.int64)
-                other = other[(100 + percent) * apart <= (100 - percent) * (size[other] + size[i])]
+                other = other[(100 + percent) * _apart(outlines[other], outlines[i]) <= (100 - percent) * (size[other] + size[i])]
                 if len(other):
                     yield pd.DataFrame({"a": run["doc_id"][i], "b": run["doc_id"][other]})
 
@@ -167,15 +204,6 @@ def _undecided(members: DataFrame, percent: int) -> DataFrame:
     return members.repartition(parts, *key).sortWithinPartitions(*key).mapInPandas(compare, "a long, b long").distinct()
 
 
-def _outlined(sets: DataFrame, bands: Bands) -> DataFrame:
-    @F.pandas_udf("array<struct<band: int, outline: binary>>")
-    def outlines(shingles: pd.Series) -> pd.Series:
-        return pd.Series([[{"band": b, "outline": o} for b, o in bands.outlines(np.frombuffer(s, np.uint64))] for s in shingles], dtype=object)
-
-    size = (F.octet_length("shingles") / 8).cast("long")
-    return sets.select("doc_id", size.alias("n_shingles"), F.inline(outlines("shingles")))
-
-
 def overlapping(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """Set size and component of every document.
 
@@ -196,27 +224,23 @@ def overlapping(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame
     signed = kept(_with_signatures(docs, words, bands))
     texts = kept(signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
 
-    posted = signed.join(small_side(texts), ["digest", "doc_id"], "left_semi").select(F.explode("signatures").alias("signature"), "doc_id")
+    posted = signed.join(small_side(texts), ["digest", "doc_id"], "left_semi").select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles")
     shared = kept(posted.groupBy("signature").count().where("count > 1").select("signature"))
     members = kept(posted.join(small_side(shared, NUMBERS), "signature"))
+    members = members.withColumn("band", F.pmod("signature", F.lit(_BANDS)).cast("int"))
+    outlined = signed.select("doc_id", F.inline("outlines"))
 
-    @F.pandas_udf("binary")
-    def phrases(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_codes(t, words).tobytes() for t in texts], dtype=object)
-
-    wanted = small_side(kept(members.select("doc_id").distinct()))
-    sets = kept(docs.join(wanted, "doc_id", "left_semi").select("doc_id", phrases("text").alias("shingles")))
-    first = small_side(kept(members.groupBy("signature").agg(F.min("doc_id").alias("a"))))
-    pairs = members.join(first, "signature").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = kept(_confirmed(pairs, sets, percent))
+    # First each text meets the first one of every signature that it posts.
+    first = members.groupBy("signature").agg(F.min("doc_id").alias("a"))
+    members = kept(members.join(first, "signature").where("a < doc_id"))
+    pairs = members.select("band", "a", F.col("doc_id").alias("b")).distinct()
+    links = _confirmed(_perhaps(pairs, signed.select("doc_id", "n_shingles", F.inline("outlines")), percent), docs, words, percent)
 
+    # Then the others of a signature meet, as far as they are still apart.
     found = components(links).withColumnRenamed("node", "doc_id")
-    outlined = kept(_outlined(sets, bands))
-    sized = outlined.select("doc_id", "band", F.octet_length("outline").alias("width")).join(found, "doc_id", "left")
-    sized = sized.withColumn("component", F.coalesce("component", "doc_id"))
-    members = members.select("signature", "doc_id", F.pmod("signature", F.lit(256)).cast("int").alias("band"))
-    apart = _still_apart(members.join(sized, ["doc_id", "band"])).withColumn("band", F.pmod("signature", F.lit(256)).cast("int"))
-    more = _confirmed(_undecided(apart.join(outlined, ["doc_id", "band"]), percent), sets, percent)
+    placed = members.drop("a").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = _still_apart(kept(placed)).join(outlined, ["doc_id", "band"])
+    more = _confirmed(_undecided(apart, percent), docs, words, percent)
 
     found = components(links.unionByName(more))
     named = texts.join(found, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("component_id"))

@@ -57,7 +57,7 @@ def test_similar_sets_share_a_signature(percent):
             assert gone + added == 0 or np.intersect1d(bands.signatures(own), bands.signatures(other)).size
             for (band, a), (twin, b) in itertools.product(bands.outlines(own), bands.outlines(other)):
                 if band == twin:
-                    apart = np.abs(np.frombuffer(a, np.uint8).astype(int) - np.frombuffer(b, np.uint8)).sum()
+                    apart = np.bitwise_count(np.frombuffer(a, np.uint8) ^ np.frombuffer(b, np.uint8)).sum()
                     assert len(a) == len(b) and apart <= gone + added
 
 
