@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import utc_instant
-from terrastat.plans import catalogue, geo, indicators, ingest, model, reports
+from terrastat.plans import access, breaks, catalogue, geo, indicators, ingest, model, reports, typology
 from terrastat.session import checkpoint_dir
 from terrastat.sources import geojson, store
 from terrastat.sources.tables import (
@@ -144,6 +144,11 @@ def indicator_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_wide(_obs(spark, data_dir))
 
 
+def commune_typology(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
+    """Communes in ``groups`` types by the shares of their families, dwellings and occupations in 2022."""
+    return typology.typology(typology.profiles(_obs(spark, data_dir)), groups)
+
+
 # ------------------------------------------------------------ catalogues
 
 
@@ -200,7 +205,8 @@ def density_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_map_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.density_map_scale(_density(spark, data_dir))
+    checkpoint_dir(spark)
+    return geo.density_map_scale(_density(spark, data_dir).checkpoint())
 
 
 def density_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +243,11 @@ def approx_density_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.approx_density_quantiles(_density(spark, data_dir))
 
 
+def health_access(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """For every commune and health profession the nearest commune that has one, in ``year``."""
+    return access.health_access(_obs(spark, data_dir), read_communes(spark, data_dir), year)
+
+
 def commune_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.commune_centroids(read_boundaries(spark, data_dir))
 
@@ -251,6 +262,25 @@ def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def departement_map_files(spark: SparkSession, data_dir: str, departement: str | None = None) -> DataFrame:
+    """Write one GeoJSON map file per département, or for one only; return the features.
+
+    Every run is a new version that replaces the previous files as a whole. One
+    département has versions of its own, beside those of all.
+    """
+    table = geo.departement_maps(_obs(spark, data_dir), read_communes(spark, data_dir), read_boundaries(spark, data_dir), departement)
+    checkpoint_dir(spark)
+    table = table.checkpoint()
+    properties = [c for c in table.columns if c not in ("geometry_type", "coordinates")]
+    geojson.write_collections(table, departement_map_root(spark, data_dir, departement), "dep", "code", properties)
+    return table.select(*properties)
+
+
+def departement_map_root(spark: SparkSession, data_dir: str, departement: str | None = None) -> str:
+    """Folder of the versions that :func:`departement_map_files` writes."""
+    return store.output_root(spark, f"departement-maps-{departement or 'all'}-{_tag(spark, data_dir)}")
+
+
 def light_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one newline-delimited GeoJSON folder per layer; return the rows."""
     light = geo.light_boundaries(read_boundaries(spark, data_dir))
@@ -317,6 +347,11 @@ def departement_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.departement_consistency(_obs(spark, data_dir))
 
 
+def series_break_alerts(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Values to look at before publishing: they changed quite unlike the same indicator elsewhere."""
+    return breaks.series_breaks(_obs(spark, data_dir), threshold)
+
+
 # ------------------------------------------------------------ streaming
 
 
