@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import utc_instant
-from terrastat.plans import access, breaks, catalogue, geo, indicators, ingest, model, reports, typology
+from terrastat.plans import access, breaks, catalogue, dossier, geo, indicators, ingest, model, reports, typology
 from terrastat.session import checkpoint_dir
 from terrastat.sources import geojson, store
 from terrastat.sources.tables import (
@@ -85,6 +85,12 @@ def rule_registry_classify(spark: SparkSession, data_dir: str, rules: DataFrame
     return reports.classify_by_rules(_obs(spark, data_dir), reports.share_rules(spark) if rules is None else rules)
 
 
+def territory_dossier(spark: SparkSession, data_dir: str, zone_type: str = "Commune",
+                      saved: str | None = None, year: int | None = None) -> DataFrame:
+    """Every report of one territory: the saved one of a zone type, or else its first by name."""
+    return dossier.territory_dossier(_obs(spark, data_dir), read_territories(spark, data_dir), zone_type, saved, year)
+
+
 # ------------------------------------------------------------ indicators
 
 
@@ -92,6 +98,11 @@ def age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.age_pyramid(_obs(spark, data_dir))
 
 
+def age_structure_change(spark: SparkSession, data_dir: str, first: int = 2016, last: int = 2022) -> DataFrame:
+    """Change of every territory's population by sex and age between two censuses, in whole persons."""
+    return indicators.age_structure_change(_obs(spark, data_dir), first, last)
+
+
 def employment_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.employment_by_group(_obs(spark, data_dir))
 

@@ -43,15 +43,17 @@ class Classifier:
     rules: tuple[Rule, ...] = ()
     guard: tuple[str, ...] = ()
     prefix: str = ""
+    #: Category of labels that pass the guard but match no rule; without it they have none.
+    default: str | None = None
 
     @staticmethod
-    def of(mode: str, pairs, guard=(), prefix: str = "") -> "Classifier":
+    def of(mode: str, pairs, guard=(), prefix: str = "", default: str | None = None) -> "Classifier":
         """Build from ``[(category, needle_or_needles), ...]`` in priority order."""
         rules = tuple(
             Rule(cat, (needles,) if isinstance(needles, str) else tuple(needles))
             for cat, needles in pairs
         )
-        return Classifier(mode, rules, tuple(guard), prefix)
+        return Classifier(mode, rules, tuple(guard), prefix, default)
 
     @property
     def categories(self) -> list[str] | None:
@@ -62,6 +64,8 @@ class Classifier:
         for r in self.rules:
             if r.category not in seen:
                 seen.append(r.category)
+        if self.default is not None and self.default not in seen:
+            seen.append(self.default)
         return seen
 
     def exact_labels(self) -> list[str]:
@@ -97,7 +101,9 @@ def category_column(clf: Classifier, label: Column | str = "tab_measure_label")
             cond, F.lit(rule.category)
         )
     if expr is None:
-        return F.lit(None).cast("string")
+        return F.lit(clf.default).cast("string")
+    if clf.default is not None:
+        expr = expr.otherwise(F.lit(clf.default))
     if clf.guard:
         guard_text = text if clf.mode != "exact" else F.lower(lab)
         expr = F.when(_any_contains(guard_text, clf.guard), expr)
@@ -117,6 +123,8 @@ def prefilter(clf: Classifier) -> Column | None:
     Exact rules become ``IN`` (pushed to the scan); prefix rules a substring
     test evaluated right after the scan.
     """
+    if clf.default is not None:
+        return None
     if clf.mode == "exact":
         return F.col("tab_measure_label").isin(clf.exact_labels())
     if clf.mode == "strip_prefix":
@@ -156,6 +164,8 @@ def rules_rows(report: str, id_tab: str, clf: Classifier) -> list[tuple]:
             (report, id_tab, i, clf.mode, list(clf.guard), needles, r.category,
              cats.index(r.category) + 1)
         )
+    if clf.default is not None:  # every label contains the empty text
+        rows.append((report, id_tab, len(rows) + 1, "contains", list(clf.guard), [""], clf.default, cats.index(clf.default) + 1))
     return rows
 
 

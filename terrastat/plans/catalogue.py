@@ -7,9 +7,11 @@ returns, and which territory a report opens on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrastat.operators.ranks import numbered
+
 TERRITORY = ["geo", "geo_object_label"]
 LABEL_KEY = ["id_tab", "tab_measure", "tab_measure_label"]
 
@@ -114,21 +116,19 @@ def harmonise_labels(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- territories
 
 
-def territory_catalogue(territories: DataFrame) -> DataFrame:
-    """One name per territory and its rank by name within its zone type.
-
-    Names are trimmed; null and empty names are ignored; of several names the
-    smallest in binary order is kept. The rank window is per zone type, over
-    the territory list (a dimension of tens of thousands of rows at most).
-    """
+def territory_names(territories: DataFrame) -> DataFrame:
+    """One name per territory: trimmed, of several the smallest in binary order, null if none is filled."""
     name = F.nullif(F.trim(F.col("geo_label")), F.lit(""))
-    t = territories.where(F.col("geo").isNotNull()).groupBy(*TERRITORY).agg(
+    return territories.where(F.col("geo").isNotNull()).groupBy(*TERRITORY).agg(
         F.min(name).alias("geo_label")
     )
-    order = Window.partitionBy("geo_object_label").orderBy(
-        F.col("geo_label").asc_nulls_last(), F.col("geo").asc()
-    )
-    return t.select(*TERRITORY, "geo_label", F.row_number().over(order).cast("int").alias("rank"))
+
+
+def territory_catalogue(territories: DataFrame) -> DataFrame:
+    """One name per territory and its rank by name, then code, within its zone type."""
+    order = [F.col("geo_label").asc_nulls_last(), F.col("geo").asc()]
+    ranked = numbered(territory_names(territories), "geo_object_label", order)
+    return ranked.select(*TERRITORY, "geo_label", F.col("rank").cast("int").alias("rank"))
 
 
 def _java_literal(term: str) -> str:
@@ -160,11 +160,11 @@ def default_territory(
     territories: DataFrame, zone_type: str = "Commune", saved: str | None = None
 ) -> DataFrame:
     """The saved territory of the zone type if it exists, else the first by name."""
-    cat = territory_catalogue(territories).where(F.col("geo_object_label") == zone_type)
-    order = [F.col("rank")]
+    names = territory_names(territories.where(F.col("geo_object_label") == zone_type))
+    order = [F.col("geo_label").asc_nulls_last(), F.col("geo")]
     if saved is not None:
         order.insert(0, F.when(F.col("geo") == saved, F.lit(0)).otherwise(F.lit(1)))
-    return cat.orderBy(*order).limit(1).select(*TERRITORY, "geo_label")
+    return names.orderBy(*order).limit(1).select(*TERRITORY, "geo_label")
 
 
 def territory_reconciliation(raw: DataFrame, territories: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ applied before the per-cell choice so that they reach the Parquet scan.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import departement_of
 from terrastat.operators.cells import cells_of, has_full_key, parse_observations, values_of
 from terrastat.operators.classify import Classifier, category_column
+from terrastat.operators.ranks import whole_parts
 from terrastat.operators.shares import GROUP, guarded_share, shares_known
 from terrastat.plans.reports import (
     EMPLOYMENT_GROUPS,
@@ -103,6 +106,33 @@ def age_pyramid(raw: DataFrame, year: int = 2022, id_tab: str | None = None) ->
     )
 
 
+def age_structure_change(raw: DataFrame, first: int = 2016, last: int = 2022) -> DataFrame:
+    """Population by sex and age in two years, in whole persons that add up, and its change.
+
+    Labels without a sex count as 'Total', those without an age band as 'Autre'. A
+    category without any known value in a year has no population and no change. ``axe``
+    is the bound of a symmetric axis on which all changes of the territory fit.
+    """
+    cells = values_of(raw.where(F.col("time_period").isin(first, last)), "POP_T3")
+    group = [*TERRITORY, "sexe", "tranche_age"]
+    counts = cells.select(
+        *GROUP,
+        category_column(replace(SEX_RULES, default="Total")).alias("sexe"),
+        category_column(replace(AGE_RULES, default="Autre")).alias("tranche_age"),
+        "obs_value",
+    ).groupBy(*group, "time_period").agg(F.sum("obs_value").alias("exact"))
+    whole = whole_parts(counts, GROUP, "exact", ["sexe", "tranche_age"], "persons")
+    of_year = lambda year: F.max(F.when(F.col("time_period") == year, F.col("persons")))
+    both = whole.groupBy(*group).agg(of_year(first).alias("population_y0"), of_year(last).alias("population_y1"))
+    both = both.withColumn("evolution", F.col("population_y1") - F.col("population_y0"))
+    return both.withColumn("axe", symmetric_bound(F.col("evolution"), TERRITORY))
+
+
+def symmetric_bound(value: Column, group: list[str], room: float = 1.05) -> Column:
+    """Bound of an axis from minus to plus it that holds all values of a group, with some room."""
+    return F.lit(room) * F.max(F.abs(value)).over(Window.partitionBy(*group))
+
+
 # --------------------------------------------------------------- employment
 
 STATUSES = [("Avec Emploi", True), ("Sans Emploi", False)]
