@@ -515,6 +515,19 @@ def what_if_prediction(spark: SparkSession, data_dir: str,
     return model.what_if(_fit(spark, data_dir, data, "lasso"), data, feature, value)
 
 
+def what_if_scenarios(spark: SparkSession, data_dir: str, changes: DataFrame | None = None) -> DataFrame:
+    """Predictions of all models before and after ``changes`` (geo, feature, value).
+
+    Without ``changes``: poverty in communes above the median is brought to the median,
+    with all other incomes and rates of the same table.
+    """
+    data = _data(spark, data_dir)
+    fitted = {k: _fit(spark, data_dir, data, k) for k in model.MODELS}
+    if changes is None:
+        changes = model.scenario_changes(data, "REV_T1|Taux de pauvreté (%)", "REV_T1|")
+    return model.what_if_scenarios(fitted, data, changes)
+
+
 def ablation_without_age(spark: SparkSession, data_dir: str) -> DataFrame:
     full = _data(spark, data_dir)
     reduced = _data(spark, data_dir, without_age=True)

@@ -18,7 +18,10 @@ from __future__ import annotations
 import hashlib
 import os
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -31,11 +34,12 @@ from pyspark.ml.regression import (
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import departement_of
 from terrastat.operators.cells import values_of
+from terrastat.operators.quantiles import group_quantile
 from terrastat.operators.tree_contributions import with_contributions
 from terrastat.plans.catalogue import harmonise
 from terrastat.session import checkpoint_dir
@@ -121,10 +125,20 @@ def kept_features(matrix: DataFrame, min_share: float = 0.5) -> list[str]:
     return sorted(r[0] for r in counts.select("feature").collect())
 
 
-def _medians_map(long_values: DataFrame, keys: list[str]) -> DataFrame:
-    """Median of every feature's non-null values per group, as one map per group."""
-    med = long_values.groupBy(*keys, "feature").agg(F.median("value").alias("m"))
-    return med.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("feature", "m"))).alias("med"))
+def _aligned(entries: Column | str, size: int) -> Column:
+    """An array of ``size`` values from (position, value) entries; null where there is none."""
+
+    @F.pandas_udf("array<double>")
+    def place(entries: pd.Series) -> pd.Series:
+        rows = []
+        for row in entries:
+            values = np.full(size, np.nan)  # which Arrow hands over as null
+            for entry in () if row is None else row:
+                values[entry["position"]] = entry["value"]
+            rows.append(values)
+        return pd.Series(rows, dtype=object)
+
+    return place(entries)
 
 
 @dataclass
@@ -144,30 +158,37 @@ class Imputed:
 
 def impute_features(matrix: DataFrame, features: list[str] | None = None) -> Imputed:
     """Fill missing kept features: own value, else the département median of
-    the year, else the national median of the year, else 0."""
+    the year, else the national median of the year, else 0.
+
+    All values stand in arrays in the order of the features, so the work grows in
+    proportion to their number.
+    """
     feats = kept_features(matrix) if features is None else features
-    m = matrix.withColumn("dep", departement_of("geo"))
-    names = F.array(*[F.lit(f) for f in feats]) if feats else F.array().cast("array<string>")
-    long_values = (
-        m.select("dep", "time_period", F.explode("features").alias("feature", "value"))
-        .where(F.col("value").isNotNull() & F.col("feature").isin(feats))
-    )
-    dep_med = _medians_map(long_values, ["dep", "time_period"]).withColumnRenamed("med", "dep_med")
-    nat_med = _medians_map(long_values, ["time_period"]).withColumnRenamed("med", "nat_med")
-    j = m.join(dep_med, ["dep", "time_period"], "left").join(nat_med, ["time_period"], "left")
-    own = F.transform(names, lambda f: F.col("features")[f])
-    filled = F.transform(
-        names,
-        lambda f: F.coalesce(
-            F.col("features")[f], F.col("dep_med")[f], F.col("nat_med")[f], F.lit(0.0)
-        ),
-    )
-    rows = j.select(
+    spark, size = matrix.sparkSession, len(feats)
+    positions = spark.createDataFrame(list(enumerate(feats)), "position int, feature string")
+    cells = matrix.select("geo", "time_period", departement_of("geo").alias("dep"), F.explode_outer("features").alias("feature", "value"))
+    cells = cells.join(positions, "feature", "left").drop("feature")
+    entry = F.struct("position", "value")
+    known = F.col("position").isNotNull() & F.col("value").isNotNull()
+    own = cells.groupBy("geo", "time_period", "dep").agg(F.collect_list(F.when(known, entry)).alias("own"))
+
+    cells = cells.where(known)
+    by_dep = cells.groupBy("dep", "time_period", "position").agg(F.median("value").alias("value"))
+    national = group_quantile(cells, ["time_period", "position"], "value", result="value")
+    by_dep = by_dep.groupBy("dep", "time_period").agg(F.collect_list(entry).alias("in_dep"))
+    national = national.groupBy("time_period").agg(F.collect_list(entry).alias("in_all"))
+    joined = own.join(
+        by_dep.withColumn("in_dep", _aligned("in_dep", size)), ["dep", "time_period"], "left"
+    ).join(national.withColumn("in_all", _aligned("in_all", size)), "time_period", "left").withColumn("own", _aligned("own", size))
+
+    or_else = lambda first, second: F.when(second.isNull(), first).otherwise(F.zip_with(first, second, lambda a, b: F.coalesce(a, b)))
+    filled = or_else(or_else(F.col("own"), F.col("in_dep")), F.col("in_all"))
+    rows = joined.select(
         "geo",
         "time_period",
         "dep",
-        filled.alias("values"),
-        F.transform(own, lambda v: v.isNull()).alias("imputed"),
+        F.transform(filled, lambda v: F.coalesce(v, F.lit(0.0))).alias("values"),
+        F.transform("own", lambda v: v.isNull()).alias("imputed"),
     )
     return Imputed(rows, feats)
 
@@ -465,6 +486,45 @@ def what_if(lasso, data: ModelData, feature: str, new_value: float) -> DataFrame
     )
 
 
+def scenario_changes(data: ModelData, trigger: str, prefix: str) -> DataFrame:
+    """Changes (``geo``, ``feature``, ``value``) that bring scored communes to the median.
+
+    Communes with a value of the feature ``trigger`` above its median get the median of
+    every feature whose name starts with ``prefix``.
+    """
+    names = F.array(*[F.lit(f) for f in data.features]).cast("array<string>")
+    cells = data.score.select("geo", F.inline(F.arrays_zip(names.alias("feature"), F.col("values").alias("value"))))
+    cells = cells.where((F.col("feature") == trigger) | F.col("feature").startswith(prefix))
+    medians = group_quantile(cells, ["feature"], "value", result="median")
+    above = cells.where(F.col("feature") == trigger).join(medians, "feature").where("value > median").select("geo")
+    changed = cells.where(F.col("feature").startswith(prefix)).join(above, "geo", "left_semi")
+    return changed.join(medians, "feature").select("geo", "feature", F.col("median").alias("value"))
+
+
+def what_if_scenarios(models: dict, data: ModelData, changes: DataFrame) -> DataFrame:
+    """Predictions of all ``models`` before and after many changes of features at once.
+
+    ``changes`` has ``geo``, ``feature`` and the new ``value``; of several values for one
+    feature the largest counts. Unknown communes, unknown features and null values
+    change nothing. ``n_changes`` counts features that get another value than before.
+    """
+    positions = changes.sparkSession.createDataFrame(list(enumerate(data.features)), "position int, feature string")
+    changes = changes.where("value is not null").join(positions, "feature").groupBy("geo", "position").agg(F.max("value").alias("value"))
+    changes = changes.groupBy("geo").agg(F.collect_list(F.struct("position", "value")).alias("changes"))
+    new = _aligned("changes", len(data.features))
+    rows = data.score.select("geo", "values", "features").join(changes, "geo", "left").withColumn("new", new)
+    rows = rows.withColumn("new", F.zip_with("new", "values", lambda a, b: F.coalesce(a, b)))
+    differs = F.filter(F.zip_with("new", "values", lambda a, b: a != b), lambda changed: changed)
+    checkpoint_dir(changes.sparkSession)
+    rows = rows.select("geo", "features", array_to_vector("new").alias("changed"), F.size(differs).alias("n_changes")).checkpoint()
+    parts = []
+    for name, model in models.items():
+        before = model.transform(rows).withColumnRenamed("prediction", "predicted_gap").drop("features")
+        after = model.transform(before.withColumnRenamed("changed", "features"))
+        parts.append(after.select(F.lit(name).alias("model"), "geo", "n_changes", "predicted_gap", F.col("prediction").alias("what_if_gap")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def tree_shapley_values(model, data: ModelData) -> DataFrame:
     """Exact Shapley value of every split feature for every scored commune, with the
     training means as the reference (see :mod:`terrastat.operators.tree_contributions`).
