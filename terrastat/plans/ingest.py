@@ -69,13 +69,25 @@ def write_cube_batch(cube: DataFrame, root: str, batch_id: str | None = None) ->
     """Commit cube rows as one batch folder partitioned by ``id_tab``.
 
     Without an id starting with ``MERGED`` or ``APPENDED`` the batch is the whole
-    cube: tables that it lacks are no longer part of it.
+    cube: tables that it lacks are no longer part of it. An id with such a start is
+    known only until the next whole cube, which need not hold what it brought.
     """
+    if batch_id is not None and batch_id.startswith((MERGED, APPENDED)):
+        batch_id = f"{batch_id}~{_latest_whole(cube.sparkSession, root)}"
     return store.write_version(
         cube_layout(cube.select(*CUBE_COLUMNS)), root, ["id_tab"], version_id=batch_id
     )
 
 
+def _latest_whole(spark: SparkSession, root: str) -> str:
+    """Version id of the latest batch that was a whole cube; empty before the first."""
+    for version in reversed(store.committed_versions(spark, root)):
+        name, _, batch = version.partition("~")
+        if not batch.startswith((MERGED, APPENDED)):
+            return name.removeprefix(store.VERSION_PREFIX)
+    return ""
+
+
 def _table_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """id_tab -> its folders: the latest batch that replaced it, and those appended since."""
     latest: dict[str, list[str]] = {}
@@ -193,7 +205,7 @@ def data_quality_summary(raw: DataFrame) -> DataFrame:
         F.sum(F.when(problem.isin("null", "empty"), m).otherwise(0)).alias("_null"),
         F.sum(F.when(problem == "secret", m).otherwise(0)).alias("_secret"),
         F.sum(F.when(problem.isin("nan", "text"), m).otherwise(0)).alias("_bad"),
-        F.count_distinct("release_ts").alias("_releases"),
+        (F.min("release_ts") < F.max("release_ts")).alias("_revised"),
     )
     return per_cell.groupBy("id_tab", "time_period").agg(
         F.sum("_rows").alias("n_rows"),
@@ -202,7 +214,7 @@ def data_quality_summary(raw: DataFrame) -> DataFrame:
         F.sum("_secret").alias("n_secret"),
         F.sum("_bad").alias("n_unparsable"),
         (F.sum("_rows") - F.sum("_distinct")).alias("n_exact_repeats"),
-        F.count(F.when(F.col("_releases") > 1, F.lit(1))).alias("n_revised_cells"),
+        F.count(F.when(F.col("_revised"), F.lit(1))).alias("n_revised_cells"),
     )
 
 

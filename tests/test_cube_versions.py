@@ -45,6 +45,18 @@ def test_full_ingest_replaces_merges_and_drops_absent_tables(spark, scratch_dir)
     assert stored(spark, root) == {("T", "x"): 3.0}
 
 
+def test_a_release_can_come_again_after_a_full_ingest_without_it(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "cube")
+    base = ingest.ingest_observations(delivered(spark, ("T", "x", "1", 1)))
+    ingest.write_cube_batch(base, root)
+    for _ in range(2):
+        ingest.merge_release(spark, root, delivered(spark, ("T", "x", "2", 2)), "r")
+        ingest.append_release(root, delivered(spark, ("T", "y", "3", 3)), "s")
+        assert stored(spark, root) == {("T", "x"): 2.0, ("T", "y"): 3.0}
+        ingest.write_cube_batch(base, root)
+        assert stored(spark, root) == {("T", "x"): 1.0}
+
+
 def test_wide_table_keeps_labels_that_differ_by_case(spark, scratch_dir):
     raw = delivered(spark, ("T", "Pop", "1", 1), ("T", "POP", "2", 1), ("T", "pop (2)", "3", 1), ("T", "Geo", "4", 1))
     wide = indicators.indicator_wide(raw, "T")
