@@ -102,16 +102,19 @@ def with_quality(docs: DataFrame, trees: Trees, least: float, text: str = "text"
     """
     held = docs.sparkSession.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        return pd.Series(held.value.score(np.stack(features) if len(features) else np.zeros((0, len(FEATURES)))))
-
-    counted, scored = free_name(docs, "counted"), free_name(docs, "scored")
-    out = _counted(docs, counted, text).withColumn(scored, score(F.col(counted)["features"]))
+    # Counts and score come from one function, so that a task needs one Python process.
+    @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS) + ", score double")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        judged = pd.DataFrame([statistics(t) for t in texts], columns=[*COUNTS, "features"])
+        features = np.stack(judged.pop("features")) if len(judged) else np.zeros((0, len(FEATURES)))
+        return judged.assign(score=held.value.score(features))
+
+    counted = free_name(docs, "counted")
+    out = docs.withColumn(counted, judge(F.col(text).cast("string")))
     words, again = F.col(counted)["n_words"], F.col(counted)["n_repeat_words"]
     failed = (words < LEAST_WORDS) | (100 * again > MOST_REPEATED * words)
     verdict = F.struct(
-        *(F.col(counted)[c].alias(c) for c in COUNTS), failed.alias("base_failed"), F.col(scored).alias("score"),
-        (~failed & (F.col(scored) >= least)).alias("kept"),
+        *(F.col(counted)[c].alias(c) for c in COUNTS), failed.alias("base_failed"), F.col(counted)["score"].alias("score"),
+        (~failed & (F.col(counted)["score"] >= least)).alias("kept"),
     )
-    return out.withColumn(result, verdict).drop(counted, scored)
+    return out.withColumn(result, verdict).drop(counted)
