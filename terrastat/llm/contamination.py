@@ -86,8 +86,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", res
     ``benchmark`` has ``item_id`` and ``text``. An item of fewer than ``window``
     words is one window; an item or document without words matches nothing. An
     item without an id still marks words but is not named. A repeated item
-    counts once. ``result`` replaces a column of that name. Benchmarks of over
-    ``block_words`` characters are scanned block by block.
+    counts once. ``result`` replaces a column of that name. Hits and
+    items come sorted. Benchmarks of over six times ``block_words`` characters are
+    scanned block by block.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -109,8 +110,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", res
         if block:
             now = F.struct(
                 now["n_words"].alias("n_words"),
-                F.array_union(F.col(result)["hits"], now["hits"]).alias("hits"),
-                F.array_union(F.col(result)["items"], now["items"]).alias("items"),
+                F.array_sort(F.array_union(F.col(result)["hits"], now["hits"])).alias("hits"),
+                F.array_sort(F.array_union(F.col(result)["items"], now["items"])).alias("items"),
             )
         docs = docs.withColumn(result, now)
         if blocks > 1:

@@ -156,7 +156,7 @@ def test_passages_of_the_benchmark(spark, docs):
 
     for limit in (5_000_000, 2):  # in one block, in several
         for r in find_passages(docs, items, block_words=limit).collect():
-            assert (r.found.n_words, sorted(r.found.hits), sorted(r.found["items"])) == expected(r.text)
+            assert (r.found.n_words, r.found.hits, r.found["items"]) == expected(r.text)
     spans = without_passages(docs, items, remove="spans")
     assert find_passages(spans.where("doc_id > 8"), items.where("item_id = 0")).where("size(found.hits) > 0").count() == 0
     assert {r.doc_id for r in without_passages(docs, items).collect()} == {r.doc_id for r in docs.collect() if not expected(r.text)[1]}
