@@ -30,11 +30,12 @@ def series_breaks(raw: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Changes further from the median of their peers than ``threshold`` times the median distance.
 
     Both medians are exact and work for any number of peers. The changes are written to
-    the checkpoint folder once, since both medians and the result read them.
+    the checkpoint folder, first alone and then with their median, since the next steps
+    read them several times.
     """
     checkpoint_dir(raw.sparkSession)
     changes = yearly_changes(raw).checkpoint()
-    centred = changes.join(group_quantile(changes, PEERS, "change", result="median_change"), PEERS)
+    centred = changes.join(group_quantile(changes, PEERS, "change", result="median_change"), PEERS).checkpoint()
     distance = F.abs(F.col("change") - F.col("median_change")).alias("distance")
     spread = group_quantile(centred.select(*PEERS, distance), PEERS, "distance", result="spread")
     scored = centred.join(spread.where(F.col("spread") >= LEAST_SPREAD), PEERS)

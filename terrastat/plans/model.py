@@ -173,8 +173,9 @@ def impute_features(matrix: DataFrame, features: list[str] | None = None) -> Imp
     own = cells.groupBy("geo", "time_period", "dep").agg(F.collect_list(F.when(known, entry)).alias("own"))
 
     cells = cells.where(known)
-    by_dep = cells.groupBy("dep", "time_period", "position").agg(F.median("value").alias("value"))
-    national = group_quantile(cells, ["time_period", "position"], "value", result="value")
+    middle = F.median("value").alias("value")
+    by_dep = cells.groupBy("dep", "time_period", "position").agg(middle)
+    national = cells.groupBy("time_period", "position").agg(middle)
     by_dep = by_dep.groupBy("dep", "time_period").agg(F.collect_list(entry).alias("in_dep"))
     national = national.groupBy("time_period").agg(F.collect_list(entry).alias("in_all"))
     joined = own.join(
