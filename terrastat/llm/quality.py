@@ -6,8 +6,6 @@ more repeated lines, repeated phrases or symbols.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from terrastat.llm import jobs, overlap
 from terrastat.llm.overlap import Bands, overlapping
