@@ -18,7 +18,7 @@ from terrastat.functions.values import departement_of
 from terrastat.operators.cells import cells_of, has_full_key, parse_observations, values_of
 from terrastat.operators.classify import Classifier, category_column
 from terrastat.operators.ranks import whole_parts
-from terrastat.operators.shares import GROUP, guarded_share, shares_known
+from terrastat.operators.shares import GROUP, guarded_share
 from terrastat.plans.reports import (
     EMPLOYMENT_GROUPS,
     EMPLOYMENT_STATUS,
