@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import utc_instant
-from terrastat.plans import access, breaks, catalogue, dossier, geo, indicators, ingest, model, reports, typology
+from terrastat.plans import access, breaks, catalogue, dossier, geo, indicators, ingest, model, publication, reports, typology
 from terrastat.session import checkpoint_dir
 from terrastat.sources import geojson, store
 from terrastat.sources.tables import (
@@ -571,32 +571,35 @@ def prediction_by_departement(spark: SparkSession, data_dir: str, kind: str = "l
 def materialise_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every registered report, the density table and both map tables for all
     territories and publish each as its own committed table; return one row per
-    table with its location and row count."""
+    table with its location and row count.
+
+    The reports read a cube written for them once, each only its own source tables."""
     raw = _obs(spark, data_dir)
-    tag = _tag(spark, data_dir)
+    root = store.output_root(spark, f"reports-{_tag(spark, data_dir)}")
+    ingest.write_cube_batch(ingest.ingest_observations(raw), f"{root}/cube")
+    paths = publication.refresh(spark, f"{root}/cube", root)
     checkpoint_dir(spark)
     density = geo.density_table(raw, read_communes(spark, data_dir)).checkpoint()
     outlines = read_boundaries(spark, data_dir)
-    tables = {name: report(raw) for name, report in REPORT_JOBS.items()} | {
+    tables = {
         "density_table": density,
         "density_choropleth": geo.density_choropleth(density, outlines),
         "poverty_choropleth": geo.poverty_choropleth(raw, outlines),
     }
-    produced = []
-    for name, df in tables.items():
-        path = store.write_version(df, store.output_root(spark, f"reports-{tag}/{name}"))
-        produced.append((name, path, spark.read.parquet(path).count()))
+    paths |= {name: store.write_version(df, f"{root}/{name}") for name, df in tables.items()}
+    produced = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(produced, "report string, path string, n_rows bigint")
 
 
-REPORT_JOBS = {
-    **{name: (lambda raw, n=name: reports.share_report(raw, reports.REPORTS[n])) for name in reports.REPORTS},
-    "tourism_page": reports.tourism_page,
-    "age_pyramid": indicators.age_pyramid,
-    "employment_by_group": indicators.employment_by_group,
-    "births_deaths_series": indicators.births_deaths_series,
-    "voters_series": indicators.voters_series,
-    "creations_by_legal_form": indicators.creations_by_legal_form,
-    "establishment_creation_series": indicators.establishment_creation_series,
-    "kpi_cards": indicators.kpi_cards,
-}
+def refresh_reports(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Publish the reports as of ``cutoff``, merge the later rows as a new release, write
+    anew only the reports on tables it touches, and return every figure that changed."""
+    raw, c = _obs(spark, data_dir), utc_instant(cutoff)
+    root = f"{store.output_root(spark, 'refresh')}/{_tag(spark, data_dir)}-{store.new_version_id()}"
+    ingest.write_cube_batch(ingest.ingest_observations(raw.where(F.col("release_ts") < c)), f"{root}/cube")
+    before = publication.refresh(spark, f"{root}/cube", root)
+    ingest.merge_release(spark, f"{root}/cube", raw.where(F.col("release_ts") >= c), release_id="release-1")
+    return publication.changed_figures(spark, before, publication.refresh(spark, f"{root}/cube", root))
+
+
+REPORT_JOBS = {name: report.rows for name, report in publication.PUBLISHED.items()}

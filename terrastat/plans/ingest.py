@@ -88,7 +88,7 @@ def _latest_whole(spark: SparkSession, root: str) -> str:
     return ""
 
 
-def _table_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+def table_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """id_tab -> its folders: the latest batch that replaced it, and those appended since."""
     latest: dict[str, list[str]] = {}
     for version in store.committed_versions(spark, root):
@@ -110,7 +110,7 @@ def read_cube(spark: SparkSession, root: str, id_tabs: list[str] | None = None)
     All folders are read in one scan. Only tables with appended batches need their
     current rows chosen.
     """
-    folders = _table_folders(spark, root)
+    folders = table_folders(spark, root)
     wanted = [folders[t] for t in (sorted(folders) if id_tabs is None else id_tabs) if t in folders]
     schema = T.StructType(
         [f for f in OBSERVATIONS.fields if f.name not in ("id_tab", "obs_value")]
