@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +26,8 @@ from terrastat.sources import store
 FIGURE_KEY = ["report", "geo", "geo_object_label", "time_period", "category", "detail"]
 #: Numbers that differ by no more are equal: sums may add up in another order.
 SAME = 1e-6
+#: Reports written at the same time; most are too small to fill a cluster alone.
+AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -81,11 +84,15 @@ def refresh(spark: SparkSession, cube_root: str, root: str) -> dict[str, str]:
     """Bring the reports under ``root`` up to date with the cube; return the folder of each."""
     folders = table_folders(spark, cube_root)
     cube = read_cube(spark, cube_root).drop("obs_value").withColumnRenamed("obs_raw", "obs_value")
-    paths = {}
-    for name, report in PUBLISHED.items():
+
+    def write(name: str) -> str:
+        report = PUBLISHED[name]
         sources = [folder for table in report.tables or sorted(folders) for folder in folders.get(table, [])]
         made_from = hashlib.sha1("\n".join(sources).encode()).hexdigest()
-        paths[name] = store.write_version(report.rows(cube), f"{root}/{name}", version_id=made_from)
+        return store.write_version(report.rows(cube), f"{root}/{name}", version_id=made_from)
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        paths = dict(zip(PUBLISHED, pool.map(write, PUBLISHED)))
     listed = spark.createDataFrame(list(paths.items()), "report string, path string")
     store.write_version(listed.coalesce(1), f"{root}/publications")
     return paths
