@@ -1,7 +1,8 @@
 """Corpus jobs over a folder of tables: each takes (spark, data_dir) and returns one row per document.
 
 The folder holds ``documents.parquet`` and, for some jobs, ``benchmark.parquet`` and
-``labels.parquet``. Jobs that need a tokenizer's vocabulary find its file in
+``labels.parquet``; the URL filter reads ``page_fetches.parquet`` and
+``url_lists.parquet``. Jobs that need a tokenizer's vocabulary find its file in
 ``vocabularies``, which defaults to the folder in ``TOKENIZER_DIR``.
 """
 
@@ -24,6 +25,7 @@ from terrastat.llm.passages import without_repeated_passages
 from terrastat.llm.privacy import with_personal_data
 from terrastat.llm.quality import learned, with_quality
 from terrastat.llm.shards import sharded
+from terrastat.llm.urls import listed_intervals, with_url_verdicts
 
 #: Kinds of personal data that are counted and digested, in this order.
 KINDS = ("email", "ip", "card", "phone")
@@ -113,6 +115,12 @@ def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_passages(docs).select("doc_id", "n_lines", "n_removed", "text")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fetched page whether a list named it at that time, and the entry and list that decide."""
+    fetches = _table(spark, data_dir, "page_fetches").select("fetch_id", "url", "fetched_at")
+    return with_url_verdicts(fetches, listed_intervals(_table(spark, data_dir, "url_lists")))
+
+
 def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document is rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
     docs = with_infilling(_table(spark, data_dir, "documents").select("doc_id", "text"))

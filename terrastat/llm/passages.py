@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastat.llm.tables import free_name, kept, small_side
+from terrastat.llm.tables import bounded_side, free_name, kept, small_side
 
 PASSAGE = 25
 WINDOW = 25
@@ -121,7 +121,7 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", passage: int
     place = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"))  # no id sorts last and joins itself
     texts = docs.where(whole.isNotNull()).select(place.alias("doc_id"), F.xxhash64(whole).alias("mark"), _lines(whole).alias("lines"))
     texts = kept(texts.dropDuplicates(["doc_id", "mark"]))
-    found = small_side(kept(repeated_runs(texts, passage, window)))
+    found = bounded_side(kept(repeated_runs(texts, passage, window)))
     found = found.select(F.col("doc_id.id").alias(free_name(docs, "found_id")), F.col("mark").alias(mark), F.col("runs").alias(runs))
     same = docs["doc_id"].eqNullSafe(found[found.columns[0]]) & (F.xxhash64(whole) == found[mark])
     out = docs.join(found, same, "left")

@@ -13,6 +13,8 @@ from terrastat.session import checkpoint_dir
 
 #: Rows up to which a slim table (a few numbers a row) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
+#: Bytes, written as text, up to which a table with texts or arrays is sent to every executor.
+BROADCAST_BYTES = 100_000_000
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -33,6 +35,13 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def bounded_side(df: DataFrame, size: int = BROADCAST_BYTES) -> DataFrame:
+    """As :func:`small_side`, for rows of any length: all texts and arrays together may have ``size`` bytes."""
+    rows = df.limit(BROADCAST_ROWS + 1).select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    count, total = rows.agg(F.count(F.lit(1)), F.sum("size")).first()
+    return F.broadcast(df) if count <= BROADCAST_ROWS and (total or 0) <= size else df
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}

@@ -24,7 +24,7 @@ from terrastat.llm.privacy import PATTERNS, with_personal_data
 from terrastat.llm.quality import FEATURES, repeated_words, statistics, with_quality
 from terrastat.llm.shards import permuted, sharded
 from terrastat.llm.trees import fit
-from terrastat.llm.urls import with_url_verdicts
+from terrastat.llm.urls import listed_intervals, validity_intervals, with_url_verdicts
 
 ODD = [None, "", " \n\t ", "one", "ONE", "a b", "é 😀 ß", "x" * 200_000, "word " * 30_000]
 
@@ -362,10 +362,37 @@ def test_url_lists_as_they_were(spark):
     ]
     captures = spark.createDataFrame([(*a, i) for i, a in enumerate(asked * 2)], "url string, fetched_at string, expected boolean, best int")
     captures = captures.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
-    rows = with_url_verdicts(captures, entries).collect()
+    rows = with_url_verdicts(captures, validity_intervals(entries)).collect()
     assert len(rows) == 2 * len(asked) and all(r.blocked == r.expected for r in rows)
 
 
+def test_fetches_are_judged_by_the_lists_of_their_time(spark, odd_dir):
+    def parts(url):
+        host, _, path = re.sub(r"[?#].*", "", url.lower()).partition("/")
+        return host.partition(":")[0].removesuffix("."), [step for step in path.split("/") if step]
+
+    entries = spark.read.parquet(f"{odd_dir}/url_lists.parquet").collect()
+    fetches = spark.read.parquet(f"{odd_dir}/page_fetches.parquet")
+    extra = [(-1, f"http://{entries[0].entry}./a//b/?c", entries[0].listed_from), (-2, "http://" + "/a" * 50_000, entries[0].listed_from)]
+    fetches = fetches.unionByName(spark.createDataFrame(extra, fetches.schema))
+    lists = spark.read.parquet(f"{odd_dir}/url_lists.parquet")
+    found = with_url_verdicts(fetches, listed_intervals(lists)).collect()
+    assert len(found) == fetches.count()
+    for r in found:
+        best = None
+        if r.url is not None and r.fetched_at is not None:
+            host, steps = parts(r.url.partition("://")[2])
+            for e in entries:
+                site, below = parts(e.entry)
+                covers = steps[: len(below)] == below and (host == site or (not below and host.endswith("." + site)))
+                if covers and e.listed_from <= r.fetched_at and (e.listed_until is None or r.fetched_at < e.listed_until):
+                    name = "/".join([site, *below])
+                    best = max(best or (0,), (len(name), name, e.list_name))
+        assert (r.blocked, r.entry, r.list_name) == ((True, *best[1:]) if best else (False, None, None))
+    assert 0 < sum(r.blocked for r in found) < len(found)
+    assert not with_url_verdicts(fetches, listed_intervals(lists.where("false"))).where("blocked").count()
+
+
 @pytest.mark.parametrize("job", [
     jobs.lattice_likelihood, jobs.benchmark_overlap, jobs.token_counts, jobs.near_duplicate_groups, jobs.mixture_plan,
     jobs.quality_verdicts, jobs.shard_places, jobs.personal_data, jobs.passage_deduplication,
