@@ -102,17 +102,17 @@ class Lattice:
             out[part] = nodes[ends + np.arange(len(ends))]
         return out
 
-    def usage(self, words: list[bytes]) -> np.ndarray:
-        """How often the words use each piece, on average over their segmentations."""
+    def usage(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """How often a text with each word so many times uses each piece, on average over its segmentations."""
         used = np.zeros(len(self.pieces))
-        for _, starts, ends, begin, end, piece in self._edges(words):
+        for part, starts, ends, begin, end, piece in self._edges(words):
             weight = self.log[piece]
             before = self._paths(starts, ends, begin, end, weight, True)
             after = self._paths(starts, ends, end, begin, weight, False)
             word = np.searchsorted(ends, begin, side="right")
             whole = before[ends + np.arange(len(ends))]
             share = np.exp(before[begin + word] + weight + after[end + word] - whole[word])
-            used += np.bincount(piece, share, len(used))
+            used += np.bincount(piece, share * times[part][word], len(used))
         return used
 
 

@@ -1,11 +1,11 @@
-"""Score documents by a unigram language model over words and subword pieces.
-
-The model learns from part of the documents. A word seen there has its share of
-the training words, less a discount; the discounts go to words by their subword
-likelihood, summed over all segmentations (:mod:`terrastat.llm.lattice`), so new
-words get a probability as well and the probabilities of all words add up to 1.
-The pieces are those of an existing vocabulary; how often each is used is learned
-from the distinct training words.
+"""Score documents by their subword likelihood, summed over all segmentations.
+
+The pieces are those of an existing vocabulary; how often each is used is learned from
+the words of part of the documents (:mod:`terrastat.llm.lattice`). No piece goes across
+a blank, so the probability of a text is that of its words and of its end.
+
+A second score mixes in whole words: one seen in training has its share of the training
+words, less a discount, and the discounts go to all words by their subword likelihood.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ TURNS = 2
 SMOOTHING = 0.1
 #: Texts whose words are held at once.
 TEXTS = 500
-SUMS = ("n_known", "base_score", "score", "lattice_score")
+SUMS = ("n_known", "base_score", "score", "mixed_score")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -60,16 +60,16 @@ def _lexicon(docs: DataFrame) -> DataFrame:
 
 
 def _learned(lattice: Lattice, lexicon: DataFrame) -> Lattice:
-    """The lattice with piece weights from the distinct training words."""
+    """The lattice with piece weights from the training words, each as often as it occurs."""
     for _ in range(TURNS):
         held = lexicon.sparkSession.sparkContext.broadcast(lattice)
 
         def used(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = sum(held.value.usage(frame["word"].tolist()) for frame in frames if len(frame))
+            total = sum(held.value.usage(frame["word"].tolist(), frame["times"].to_numpy()) for frame in frames if len(frame))
             if np.ndim(total):
                 yield pd.DataFrame({"piece": np.arange(len(total)), "used": total})
 
-        rows = lexicon.where("times > 0").select("word").mapInPandas(used, "piece int, used double")
+        rows = lexicon.where("times > 0").mapInPandas(used, "piece int, used double")
         weights = np.full(len(lattice.pieces), SMOOTHING)
         for piece, share in rows.groupBy("piece").agg(F.sum("used")).collect():  # as many as pieces
             weights[piece] += share
@@ -78,7 +78,7 @@ def _learned(lattice: Lattice, lexicon: DataFrame) -> Lattice:
 
 
 def _scored(lexicon: DataFrame, lattice: Lattice, totals: dict) -> DataFrame:
-    """The lexicon with the log10 probability of each word among words, and by its pieces alone."""
+    """The lexicon with the log10 probability of each word by its pieces, and mixed with its share of the words."""
     words, distinct, once, twice = (totals[k] or 0 for k in ("words", "distinct", "once", "twice"))
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
     held = lexicon.sparkSession.sparkContext.broadcast(lattice)
@@ -90,9 +90,9 @@ def _scored(lexicon: DataFrame, lattice: Lattice, totals: dict) -> DataFrame:
                 own = np.maximum(frame["times"].to_numpy() - discount, 0) / words
                 with np.errstate(divide="ignore"):
                     logs = np.logaddexp(np.log(own), np.log(discount * distinct / words) + logs)
-            yield frame.assign(score=logs / np.log(10), lattice_score=pieces / np.log(10))
+            yield frame.assign(score=pieces / np.log(10), mixed_score=logs / np.log(10))
 
-    return lexicon.mapInPandas(score, "word binary, times long, score double, lattice_score double")
+    return lexicon.mapInPandas(score, "word binary, times long, score double, mixed_score double")
 
 
 def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -102,12 +102,11 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     counts as false). ``vocabulary`` is a sentencepiece model file, read on the
     driver only. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (words by
-    their smoothed training count), ``score``, and ``lattice_score``: the probability
-    of the words by their pieces alone, over all segmentations of the text and
-    without its end.
+    their smoothed training count), ``score`` (over all segmentations of the text into
+    pieces) and ``mixed_score`` (pieces and whole words).
 
     A null text is as an empty one: only its end is scored. Repeated rows are
-    scored each. Without training documents all words rely on their pieces.
+    scored each. Without training documents the pieces have weights by their rank.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     lexicon = kept(_lexicon(docs))
@@ -126,11 +125,11 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     base = F.log10((F.col("times") + SMOOTHING) / (size or 1))
     lexicon = lexicon.select(
         "word", "times", (F.col("times") > 0).cast("long").alias("n_known"), base.alias("base_score"),
-        (F.col("score") + float(np.log10(1 - ending))).alias("score"), "lattice_score",
+        *((F.col(c) + float(np.log10(1 - ending))).alias(c) for c in ("score", "mixed_score")),
     )
     often = F.col("times") > tokens / KNOWN_WORDS  # holds for at most KNOWN_WORDS
     table = [tuple(r) for r in lexicon.where(often).select("word", *SUMS).collect()]
-    end = (int(texts > 0), float(np.log10((texts + SMOOTHING) / (size or 1))), float(np.log10(ending)), 0.0)
+    end = (int(texts > 0), float(np.log10((texts + SMOOTHING) / (size or 1))), *[float(np.log10(ending))] * 2)
     tallied = _tallied(docs.withColumn("row", F.monotonically_increasing_id()), table, end)
     rest = lexicon.where(~often).select("word", *(F.col(c).alias(f"{c}_each") for c in SUMS))
     joined = tallied.join(rest, "word", "left")
@@ -138,7 +137,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     out = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"), *both
     )
-    return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "lattice_score")
+    return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "mixed_score")
 
 
 def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
@@ -168,5 +167,5 @@ def _tallied(docs: DataFrame, table: list[tuple], end: tuple) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(
         tally, "row long, word binary, times long, n_tokens long, n_known long, base_score double, score double, "
-        f"lattice_score double, doc_id {kind}, held_out boolean"
+        f"mixed_score double, doc_id {kind}, held_out boolean"
     )

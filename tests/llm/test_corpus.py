@@ -104,11 +104,11 @@ def test_lattice_adds_up_all_segmentations():
     whole = [sum(p for _, p in paths(b" " + w)) for w in some]
     assert np.allclose(np.exp(lattice.log_likelihoods(some)), whole)
     used = Counter()
-    for word, total in zip(some, whole):
+    for times, (word, total) in enumerate(zip(some, whole)):
         for pieces, p in paths(b" " + word):
             for piece in pieces:
-                used[piece] += p / total
-    assert np.allclose(lattice.usage(some), [used[p] for p in lattice.pieces])
+                used[piece] += times * p / total
+    assert np.allclose(lattice.usage(some, np.arange(len(some))), [used[p] for p in lattice.pieces])
 
 
 def test_document_scores(spark, docs):
@@ -125,14 +125,16 @@ def test_document_scores(spark, docs):
     scored = {r.doc_id: r for r in score_documents(marked, vocabulary).collect()}
     lattice = Lattice(load_pieces(vocabulary))
     for _ in range(TURNS):
-        lattice = Lattice(lattice.pieces, lattice.usage([w for w in counts if counts[w]]) + SMOOTHING)
+        lattice = Lattice(lattice.pieces, lattice.usage(list(counts), np.array(list(counts.values()))) + SMOOTHING)
+    ending = (ends + SMOOTHING) / (total + 2 * SMOOTHING)
     for r in rows:
         own, got = split(r.text), scored[r.doc_id]
         assert (got.held_out, got.n_tokens, got.train_tokens) == (r.held_out, len(own) + 1, total)
         assert got.n_known == sum(counts[w] > 0 for w in own) + 1
         assert math.isclose(got.base_score, sum(base(counts[w]) for w in own) + base(ends), rel_tol=1e-9)
-        assert -math.inf < got.score < 0
-        assert math.isclose(got.lattice_score, lattice.log_likelihoods(own).sum() / math.log(10), rel_tol=1e-6)
+        assert -math.inf < got.mixed_score < 0
+        whole = lattice.log_likelihoods(own).sum() + len(own) * math.log(1 - ending) + math.log(ending)
+        assert math.isclose(got.score, whole / math.log(10), rel_tol=1e-6)
     assert score_documents(marked.where("false"), vocabulary).count() == 0
     assert all(r.score < 0 for r in score_documents(marked.where("held_out"), vocabulary).collect())  # nothing to learn from
 
