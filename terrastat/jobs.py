@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.values import utc_instant
-from terrastat.plans import access, breaks, catalogue, dossier, geo, indicators, ingest, model, publication, reports, typology
+from terrastat.plans import access, breaks, catalogue, dossier, geo, highlights, indicators, ingest, model, placement, publication, reports, typology
 from terrastat.session import checkpoint_dir
 from terrastat.sources import geojson, store
 from terrastat.sources.tables import (
@@ -91,6 +91,11 @@ def territory_dossier(spark: SparkSession, data_dir: str, zone_type: str = "Comm
     return dossier.territory_dossier(_obs(spark, data_dir), read_territories(spark, data_dir), zone_type, saved, year)
 
 
+def territory_highlights(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
+    """What sets each commune apart: the shares that differ most from those of its département."""
+    return highlights.territory_highlights(_obs(spark, data_dir), most)
+
+
 # ------------------------------------------------------------ indicators
 
 
@@ -263,6 +268,11 @@ def commune_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.commune_centroids(read_boundaries(spark, data_dir))
 
 
+def centres_in_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlines in which each commune centre lies, to find misplaced ones before maps are drawn."""
+    return placement.centres_in_outlines(read_communes(spark, data_dir), read_boundaries(spark, data_dir))
+
+
 def departement_outline_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.departement_outline_match(read_boundaries(spark, data_dir))
 
