@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,18 @@ from terrastat.sources.tables import OBSERVATIONS
 
 
 def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Indicator files of a folder as a stream, with the declared schema."""
-    reader = spark.readStream.schema(OBSERVATIONS).option("pathGlobFilter", file_glob)
+                       max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Indicator files of a folder as a stream, with the declared schema.
+
+    What matches ``file_glob`` may be a file or a folder of part files. At most one of
+    the limits of a micro-batch can be given.
+    """
+    reader = spark.readStream.schema(OBSERVATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(os.path.join(folder, file_glob))
 
 
 def _epoch_name(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:

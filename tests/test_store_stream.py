@@ -118,6 +118,13 @@ def test_stream_job_goes_on_where_it_stopped(spark, odd_dir, scratch_dir):
     assert same(ingest.read_cube(spark, cube), ingest.ingest_observations(raw))
 
 
+def test_stream_jobs_read_a_table_of_part_files(spark, odd_dir, scratch_dir):
+    raw = read_observations(spark, odd_dir)
+    raw.repartition(3).write.parquet(os.path.join(scratch_dir, "observations.parquet"))
+    assert same(jobs.stream_quality_counts(spark, scratch_dir), streams.quality_counts(raw))
+    assert same(jobs.stream_observations_ingest(spark, scratch_dir), ingest.ingest_observations(raw))
+
+
 def test_stream_quality_counts_equal_batch(spark, odd_dir, scratch_dir):
     folder = os.path.join(scratch_dir, "incoming")
     os.makedirs(folder)
