@@ -6,19 +6,21 @@ more repeated lines, repeated phrases or symbols.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.llm.tables import free_name
-from terrastat.llm.trees import Trees, fit
+from terrastat.llm.trees import SHARES, Trees, boosted, fit, in_bins, sums
+from terrastat.session import checkpoint_dir
 
 LEAST_WORDS = 50
 #: Percent of words in repeated phrases above which a text fails.
 MOST_REPEATED = 50
-#: Labelled documents that the trees learn from, at most.
-LABELLED = 20_000
 #: Share of the good labelled documents that may be rejected.
 LOST = 0.002
 
@@ -73,22 +75,47 @@ def _counted(docs: DataFrame, column: str, text: str) -> DataFrame:
     return docs.withColumn(column, count(F.col(text).cast("string")))
 
 
-def learned(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> tuple[Trees, float]:
-    """Trees fitted to labelled documents, and the score from which a document is kept.
+def learned(docs: DataFrame, labels: DataFrame) -> tuple[Trees, float]:
+    """Trees fitted to all labelled documents, and the score from which a document is kept.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null: not used). At most
-    ``most`` labels, chosen by a hash of their ids, are taken to the driver with the
-    statistics of their documents.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null: not used). The
+    statistics of the documents stay on the executors, as bins of one byte; only sums
+    over them reach the driver.
     """
-    chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    rows = _counted(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "counted", "text")
-    rows = rows.select("doc_id", "quality", "counted.features").toPandas().sort_values(["doc_id", "quality"])
-    features = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
-    good = rows["quality"].to_numpy(int)
-    trees = fit(features, good, tuple(FEATURES.values()))
-    scores = np.sort(trees.score(features[good == 1]))
-    return trees, float(min(scores[int(LOST * len(scores))], 0.0)) if len(scores) else -np.inf
+    checkpoint_dir(docs.sparkSession)
+    chosen = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("good"))
+    rows = _counted(docs.select("doc_id", "text"), "counted", "text").select("doc_id", "counted.features").join(chosen, "doc_id")
+    rows = rows.select("features", "good").checkpoint()
+    # Rounded, a feature has few distinct values, so exact quantiles of any number of rows fit in memory.
+    cuts = [F.percentile(F.round(F.col("features")[i], 4), F.array(*map(F.lit, SHARES.tolist()))).alias(f) for i, f in enumerate(FEATURES)]
+    share, goods, *cuts = rows.agg(F.avg("good"), F.count(F.when(F.col("good") == 1, 1)), *cuts).first()
+    if share is None:
+        return fit(np.zeros((0, len(FEATURES))), np.zeros(0), tuple(FEATURES.values())), -np.inf
+    limits = [np.unique(cut) for cut in cuts]
+
+    def bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"binned": [in_bins(np.stack(batch["features"]), limits).tobytes()], "good": [batch["good"].to_numpy(np.int8).tobytes()]})
+
+    blocks = rows.mapInPandas(bins, "binned binary, good binary").coalesce(docs.sparkSession.sparkContext.defaultParallelism).rdd
+    blocks = blocks.map(lambda b: (np.frombuffer(b.binned, np.uint8).reshape(-1, len(FEATURES)), np.frombuffer(b.good, np.int8))).persist()
+    trees = boosted(lambda *grown: blocks.map(lambda b: sums(*b, *grown)).reduce(np.add), share, limits, tuple(FEATURES.values()))
+
+    # How many good documents have each score, rounded down: few numbers, however many documents.
+    middles = [np.append(cut, np.inf) for cut in limits]  # a value of each bin
+
+    def scores(block: tuple[np.ndarray, np.ndarray]) -> Counter:
+        binned, good = block
+        values = np.stack([middle[column] for middle, column in zip(middles, binned[good == 1].T)], axis=1)
+        return Counter(dict(zip(*(part.tolist() for part in np.unique(np.floor(trees.score(values) * 1000), return_counts=True)))))
+
+    counted = sorted(blocks.map(scores).reduce(lambda a, b: a + b).items())
+    blocks.unpersist()
+    if not goods:
+        return trees, -np.inf
+    place = np.searchsorted(np.cumsum([n for _, n in counted]), int(LOST * goods), side="right")
+    return trees, min(counted[place][0] / 1000, 0.0)
 
 
 def with_quality(docs: DataFrame, trees: Trees, least: float, text: str = "text", result: str = "quality") -> DataFrame:

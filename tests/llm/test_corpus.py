@@ -21,7 +21,7 @@ from terrastat.llm.mixture import copies, mixed, source_targets
 from terrastat.llm.neardup import near_duplicates, without_near_duplicates
 from terrastat.llm.passages import without_repeated_passages
 from terrastat.llm.privacy import PATTERNS, with_personal_data
-from terrastat.llm.quality import FEATURES, repeated_words, statistics, with_quality
+from terrastat.llm.quality import FEATURES, learned, repeated_words, statistics, with_quality
 from terrastat.llm.shards import permuted, sharded
 from terrastat.llm.trees import fit
 from terrastat.llm.urls import listed_intervals, validity_intervals, with_url_verdicts
@@ -233,6 +233,20 @@ def test_quality_counts(docs, spark):
     assert all(r.kept == (not r.base_failed) for r in judged)
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    """Made-up texts: bad ones have more digits."""
+    bad = lambda i: F.pmod(F.xxhash64(i), F.lit(10)) == 0
+    word = F.when(bad("id"), F.concat(F.lit("9"), F.col("id") % 7)).otherwise(F.concat(F.lit("w"), F.col("id") % 7))
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.repeat(F.concat(word, F.lit(" ")), 4).alias("text"), (~bad("id")).cast("int").alias("quality"))
+    labelled = rows.select("doc_id", "quality")
+    trees, least = learned(rows.select("doc_id", "text"), labelled)
+    share = labelled.agg(F.avg("quality")).first()[0]
+    assert trees.start == pytest.approx(np.log(share / (1 - share)), abs=1e-9)
+    scores = {text: float(trees.score(np.array([statistics(text)[5]]))[0]) for text in ("w1 " * 4, "91 " * 4)}
+    assert scores["91 " * 4] < scores["w1 " * 4] and scores["w1 " * 4] >= least
+    assert learned(rows.select("doc_id", "text").limit(0), labelled)[1] == -np.inf
+
+
 def test_trees_learn_and_keep_to_their_directions():
     rng = np.random.default_rng(5)
     rows = rng.random((6000, 3))
