@@ -32,6 +32,16 @@ def test_imputation_order(spark):
     assert model.impute_features(matrix, []).rows.count() == 8
 
 
+def test_values_are_aligned_inside_spark(spark):
+    """Rows of many features as Python objects would fill the memory of a worker."""
+    given = [[(2, 5.0), (0, 1.0)], [], None, [(1, None), (3, 4.0)], [(1, math.nan), (2, 3.0)], [(0, 1.0), (1, 2.0), (2, 3.0), (3, 4.0)]]
+    rows = spark.createDataFrame([(i, e) for i, e in enumerate(given)], "id int, entries array<struct<position:int,value:double>>")
+    aligned = rows.select("id", model._aligned("entries", 4).alias("v"))
+    assert [r.v for r in aligned.orderBy("id").collect()] == [
+        [1.0, None, 5.0, None], [None] * 4, [None] * 4, [None, None, None, 4.0], [None, None, 3.0, None], [1.0, 2.0, 3.0, 4.0]]
+    assert "Python" not in aligned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feature_matrix_has_the_current_cells(spark, odd_dir):
     latest = jobs.ingest_observations(spark, odd_dir).where("geo_object_label = 'Commune' and id_tab = 'REV_T1' and time_period = 2022").collect()
     expected = {(r.geo, f"REV_T1|{r.tab_measure_label}"): r.obs_value for r in latest}
