@@ -23,9 +23,11 @@ from terrastat.functions.values import departement_of, parse_value, utc_instant,
 from terrastat.operators.cells import (
     CELL_KEY,
     CUBE_COLUMNS,
+    STORED_ORDER,
     has_full_key,
     latest_per_cell,
     parse_observations,
+    task_count,
 )
 from terrastat.sources import store
 from terrastat.sources.tables import OBSERVATIONS
@@ -35,7 +37,7 @@ from terrastat.sources.tables import OBSERVATIONS
 
 def ingest_observations(raw: DataFrame) -> DataFrame:
     """Current row of every cell with ``obs_raw`` and parsed ``obs_value``."""
-    return latest_per_cell(parse_observations(raw).where(has_full_key(raw)))
+    return latest_per_cell(delivered_cells(raw))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -44,19 +46,25 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.where(~has_full_key(raw))
 
 
-def cube_layout(cube: DataFrame) -> DataFrame:
-    """Arrange cube rows for writing partitioned by table.
+def delivered_cells(raw: DataFrame) -> DataFrame:
+    """Delivered rows that can enter the cube, in its columns; a cell may still have several."""
+    return parse_observations(raw).where(has_full_key(raw))
+
+
+def cube_layout(cells: DataFrame) -> DataFrame:
+    """The current row of every cell, arranged for writing partitioned by table.
 
     Range partitioning on (id_tab, geo) gives each task a contiguous slice,
     so a task writes one or two table folders (few files), and a large table
-    is split over many tasks by territory code. Rows are sorted inside each
+    is split over many tasks by territory code. A slice holds whole cells, so
+    their current rows are chosen in it and the rows are shuffled only once;
+    values are read from their text after that. Rows are sorted inside each
     file so Parquet min/max statistics skip row groups on zone type, code and
     year.
     """
-    n = int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cube.repartitionByRange(n, "id_tab", "geo").sortWithinPartitions(
-        "id_tab", "geo_object_label", "geo", "time_period"
-    )
+    delivered = cells.drop("obs_value").withColumnRenamed("obs_raw", "obs_value")
+    slices = delivered.repartitionByRange(task_count(cells), "id_tab", "geo")
+    return latest_per_cell(parse_observations(slices)).sortWithinPartitions(*STORED_ORDER)
 
 
 #: Starts the version id of batches that hold only the tables of a release.
@@ -66,7 +74,7 @@ APPENDED = "append-"
 
 
 def write_cube_batch(cube: DataFrame, root: str, batch_id: str | None = None) -> str:
-    """Commit cube rows as one batch folder partitioned by ``id_tab``.
+    """Commit the current row of every cell as one batch folder partitioned by ``id_tab``.
 
     Without an id starting with ``MERGED`` or ``APPENDED`` the batch is the whole
     cube: tables that it lacks are no longer part of it. An id with such a start is
