@@ -155,9 +155,7 @@ def merge_release(spark: SparkSession, root: str, release_raw: DataFrame,
     if not touched:
         return root
     old = read_cube(spark, root, touched)
-    new = parse_observations(release_raw).where(has_full_key(release_raw))
-    merged = latest_per_cell(old.unionByName(new.select(*old.columns)))
-    return write_cube_batch(merged, root, batch)
+    return write_cube_batch(old.unionByName(delivered_cells(release_raw)), root, batch)
 
 
 def append_release(root: str, release_raw: DataFrame, release_id: str) -> str:
@@ -166,7 +164,7 @@ def append_release(root: str, release_raw: DataFrame, release_id: str) -> str:
     The result is that of :func:`merge_release`; the current rows are chosen when the
     cube is read. A second run of the same release does nothing.
     """
-    return write_cube_batch(ingest_observations(release_raw), root, f"{APPENDED}{release_id}")
+    return write_cube_batch(delivered_cells(release_raw), root, f"{APPENDED}{release_id}")
 
 
 def cube_as_of(raw: DataFrame, instant: str = "2023-01-01 00:00:00") -> DataFrame:

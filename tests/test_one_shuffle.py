@@ -18,3 +18,15 @@ def test_cube_is_written_with_one_shuffle(spark, odd_dir, capsys, monkeypatch):
     assert shuffles(ingest.cube_layout(delivered), capsys) == 1
     monkeypatch.setattr(cells, "ROWS_IN_TASK", delivered.count() // 20)
     assert ingest.cube_layout(delivered).select(F.spark_partition_id()).distinct().count() > 15
+
+
+def test_merge_shuffles_stored_and_new_rows_once(spark, odd_dir, scratch_dir, monkeypatch):
+    """The rows given to the writer are not grouped before: a release may hold a cell twice."""
+    given, write = [], ingest.write_cube_batch
+    monkeypatch.setattr(ingest, "write_cube_batch", lambda rows, *more: (given.append(rows.count()), write(rows, *more))[1])
+    raw = read_observations(spark, odd_dir)
+    ingest.write_cube_batch(ingest.delivered_cells(raw), scratch_dir)
+    stored = ingest.read_cube(spark, scratch_dir).count()
+    ingest.merge_release(spark, scratch_dir, raw, "again")
+    assert given[1] == stored + ingest.delivered_cells(raw).count()
+    assert ingest.read_cube(spark, scratch_dir).count() == stored
