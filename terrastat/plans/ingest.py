@@ -260,16 +260,16 @@ def departement_consistency(raw: DataFrame) -> DataFrame:
     One per-cell choice over communes and départements together, then one
     aggregation keyed by (département, table, label, year): a commune cell
     counts towards its département's sum, a département cell gives the
-    published value. No join, and partial sums run map-side, so a large
-    département is combined before the shuffle.
+    published value. No join, and the rows are shuffled once: dealt by the
+    second key, they lie together for both steps.
     """
-    src = raw.where(F.col("geo_object_label").isin(["Commune", "Département"]))
-    cells = ingest_observations(src).where(~F.col("tab_measure").isin(NON_COUNT_MEASURES))
     key = ["id_tab", "tab_measure_label", "time_period"]
     is_dep = F.col("geo_object_label") == "Département"
     is_commune = F.col("geo_object_label") == "Commune"
-    dep_code = F.when(is_dep, F.col("geo")).otherwise(departement_of("geo"))
-    g = cells.groupBy(dep_code.alias("geo"), *key).agg(
+    src = raw.where(is_commune | is_dep).withColumn("dep", F.when(is_dep, F.col("geo")).otherwise(departement_of("geo")))
+    src = src.where(has_full_key(src)).repartition(task_count(raw), "dep", *key)
+    cells = latest_per_cell(parse_observations(src, "dep"), "dep").where(~F.col("tab_measure").isin(NON_COUNT_MEASURES))
+    g = cells.groupBy(F.col("dep").alias("geo"), *key).agg(
         F.count(F.when(is_dep, F.lit(1))).alias("n_dep"),
         F.max(F.when(is_dep, F.col("obs_value"))).alias("dep_value"),
         F.sum(F.when(is_commune, F.col("obs_value"))).alias("communes_sum"),

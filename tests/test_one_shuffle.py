@@ -1,5 +1,6 @@
 """Jobs over all cells shuffle them once, in parts whose number grows with the rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from terrastat.operators import cells
@@ -30,3 +31,14 @@ def test_merge_shuffles_stored_and_new_rows_once(spark, odd_dir, scratch_dir, mo
     ingest.merge_release(spark, scratch_dir, raw, "again")
     assert given[1] == stored + ingest.delivered_cells(raw).count()
     assert ingest.read_cube(spark, scratch_dir).count() == stored
+
+
+@pytest.mark.parametrize("job", [ingest.departement_consistency])
+def test_rows_are_dealt_once_for_all_steps(spark, odd_dir, capsys, monkeypatch, job):
+    raw = read_observations(spark, odd_dir)
+    expected = job(raw)
+    assert shuffles(expected, capsys) == 1
+    monkeypatch.setattr(cells, "ROWS_IN_TASK", raw.count() // 20)
+    parts = job(raw)
+    assert parts.select(F.spark_partition_id()).distinct().count() > 15
+    assert parts.count() == expected.count()
