@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrastat.operators import cells
-from terrastat.plans import ingest
+from terrastat.plans import breaks, ingest
 from terrastat.sources.tables import read_observations
 
 
@@ -33,7 +33,7 @@ def test_merge_shuffles_stored_and_new_rows_once(spark, odd_dir, scratch_dir, mo
     assert ingest.read_cube(spark, scratch_dir).count() == stored
 
 
-@pytest.mark.parametrize("job", [ingest.departement_consistency])
+@pytest.mark.parametrize("job", [ingest.departement_consistency, breaks.yearly_changes])
 def test_rows_are_dealt_once_for_all_steps(spark, odd_dir, capsys, monkeypatch, job):
     raw = read_observations(spark, odd_dir)
     expected = job(raw)
