@@ -83,7 +83,7 @@ def figures(name: str, rows: DataFrame) -> DataFrame:
 def refresh(spark: SparkSession, cube_root: str, root: str) -> dict[str, str]:
     """Bring the reports under ``root`` up to date with the cube; return the folder of each."""
     folders = table_folders(spark, cube_root)
-    cube = read_cube(spark, cube_root).drop("obs_value").withColumnRenamed("obs_raw", "obs_value")
+    cube = read_cube(spark, cube_root)
 
     def write(name: str) -> str:
         report = PUBLISHED[name]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrastat.operators import cells
-from terrastat.plans import breaks, ingest
+from terrastat.plans import breaks, ingest, publication
 from terrastat.sources.tables import read_observations
 
 
@@ -42,3 +42,9 @@ def test_rows_are_dealt_once_for_all_steps(spark, odd_dir, capsys, monkeypatch,
     parts = job(raw)
     assert parts.select(F.spark_partition_id()).distinct().count() > 15
     assert parts.count() == expected.count()
+
+
+def test_reports_take_the_rows_of_a_stored_cube_as_they_are(spark, odd_dir, scratch_dir, capsys):
+    ingest.write_cube_batch(ingest.delivered_cells(read_observations(spark, odd_dir)), scratch_dir)
+    cube = ingest.read_cube(spark, scratch_dir)
+    assert shuffles(publication.PUBLISHED["voters_series"].rows(cube), capsys) == 0
