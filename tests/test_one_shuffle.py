@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrastat.operators import cells
-from terrastat.plans import breaks, ingest, publication
+from terrastat.plans import breaks, ingest, model, publication
 from terrastat.sources.tables import read_observations
 
 
@@ -48,3 +48,12 @@ def test_reports_take_the_rows_of_a_stored_cube_as_they_are(spark, odd_dir, scra
     ingest.write_cube_batch(ingest.delivered_cells(read_observations(spark, odd_dir)), scratch_dir)
     cube = ingest.read_cube(spark, scratch_dir)
     assert shuffles(publication.PUBLISHED["voters_series"].rows(cube), capsys) == 0
+
+
+def test_folds_are_dealt_once(spark, capsys):
+    """Cross-validation reads the folds many times; no reading shuffles the rows again."""
+    train = spark.range(100).select(F.format_string("%05d", "id").alias("geo"), F.rand(1).alias("gap"))
+    folds = model.balanced_folds(train, 3)
+    assert sorted(r["count"] for r in folds.groupBy("fold").count().collect()) == [33, 33, 34]
+    assert folds.select("geo").distinct().count() == 100
+    assert shuffles(folds, capsys) == 0
