@@ -221,3 +221,12 @@ def test_lasso_needs_a_row_for_each_fold(spark):
     data = _planted(spark, n_rows=2)
     with pytest.raises(ValueError, match="at least 3 training rows"):
         model.fit_lasso(data.train)
+
+
+def test_both_models_without_age_share_their_rows(spark, sf_small, monkeypatch):
+    """Features are gathered and imputed once, not for each model."""
+    made, data = [], jobs._data
+    monkeypatch.setattr(jobs, "_data", lambda *given, **more: (made.append(given), data(*given, **more))[1])
+    rows = jobs.predictions_without_age(spark, sf_small).groupBy("model").count().collect()
+    assert {r.model for r in rows} == {"lasso", "boosted_trees"} and len({r["count"] for r in rows}) == 1
+    assert len(made) == 1
